@@ -169,9 +169,9 @@ def adx(df: DataFrame, n: int = 5, keys: Keys = SYMBOL, ts: str = "ts", out: str
         .when(i <= first, F.lit(1.0 / n) * F.pow(F.lit(beta), i - first))
         .otherwise(F.lit(1.0 / n))
     )
-    df = linear_scans(df, [Recurrence("__adx", F.coalesce(F.col("__dx"), F.lit(0.0)), weight, beta)], keys, INDEX)
-    return df.withColumn(out, F.when(i >= first, F.col("__adx")).otherwise(F.lit(0.0))).drop(
-        "__tr", "__up", "__down", "__pdm", "__mdm", "__str", "__spdm", "__smdm", "__dx", "__adx"
+    df = linear_scans(df, [Recurrence("__adx_raw", F.coalesce(F.col("__dx"), F.lit(0.0)), weight, beta)], keys, INDEX)
+    return df.withColumn(out, F.when(i >= first, F.col("__adx_raw")).otherwise(F.lit(0.0))).drop(
+        "__tr", "__up", "__down", "__pdm", "__mdm", "__str", "__spdm", "__smdm", "__dx", "__adx_raw"
     )
 
 
