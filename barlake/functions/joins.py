@@ -20,3 +20,17 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_groups(df: DataFrame, keys) -> DataFrame:
+    """Hash ``df`` on ``keys`` into at least one partition per core before a
+    compute-heavy grouped pandas function.
+
+    Adaptive execution merges small shuffle partitions by bytes, which would
+    put every group of a small but CPU-bound input into a single task; an
+    explicit partition count keeps the groups spread over all cores.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    parts = max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(parts, *keys)

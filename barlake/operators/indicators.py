@@ -218,6 +218,57 @@ def _dot(weights: np.ndarray, cols: list[Column]) -> Column:
     return total
 
 
+def dot_values(weights: np.ndarray, values: list[float]) -> float:
+    """The same weighted sum as the column form, in the same order, for
+    plain floats (so streamed and batch results agree to the last bit)."""
+    total = None
+    for wt, x in zip(weights, values):
+        if wt != 0.0:
+            term = float(wt) * x
+            total = term if total is None else total + term
+    return total
+
+
+def buffer_weights(size: int = 30, fast: int = 5, slow: int = 21,
+                   macd_spans: tuple[int, int, int] = (12, 26, 9), rsi_n: int = 14) -> dict[str, np.ndarray]:
+    """Weights over buffer positions (0 oldest) for each buffered indicator.
+    ``rsi`` weights apply to the buffer's gains and losses."""
+    last, prev = size - 1, size - 2
+
+    def mean_ending(pos: int, n: int) -> np.ndarray:
+        return np.array([1.0 / n if pos - n < i <= pos else 0.0 for i in range(size)])
+
+    f, s, g = macd_spans
+    line = _ema_weights(size, f) - _ema_weights(size, s)
+    signal = _ema_weights(size, g) @ line
+    a = 1.0 / rsi_n
+    return {
+        "sma_fast_prev": mean_ending(prev, fast),
+        "sma_fast": mean_ending(last, fast),
+        "sma_slow_prev": mean_ending(prev, slow),
+        "sma_slow": mean_ending(last, slow),
+        "macd_prev": line[prev],
+        "macd": line[last],
+        "signal_prev": signal[prev],
+        "signal": signal[last],
+        "rsi": np.array([a * (1.0 - a) ** (last - i) if i >= 1 else 0.0 for i in range(size)]),
+    }
+
+
+BUFFER_OUTPUTS = ["sma_fast_prev", "sma_fast", "sma_slow_prev", "sma_slow",
+                  "macd_prev", "macd", "signal_prev", "signal", "rsi"]
+
+
+def buffer_values(buffer: list[float], weights: dict[str, np.ndarray]) -> dict[str, float]:
+    """Buffered indicators of one full buffer of plain floats."""
+    out = {k: dot_values(weights[k], buffer) for k in BUFFER_OUTPUTS[:-1]}
+    gains = [0.0] + [max(buffer[i] - buffer[i - 1], 0.0) for i in range(1, len(buffer))]
+    losses = [0.0] + [max(-(buffer[i] - buffer[i - 1]), 0.0) for i in range(1, len(buffer))]
+    g, lo = dot_values(weights["rsi"], gains), dot_values(weights["rsi"], losses)
+    out["rsi"] = 100.0 if lo == 0 else 100.0 - 100.0 / (1.0 + g / lo)
+    return out
+
+
 def buffered_indicators(df: DataFrame, col: str = "close", size: int = 30, fast: int = 5,
                         slow: int = 21, macd_spans: tuple[int, int, int] = (12, 26, 9),
                         rsi_n: int = 14, keys: Keys = SYMBOL, ts: str = "ts") -> DataFrame:
@@ -232,38 +283,19 @@ def buffered_indicators(df: DataFrame, col: str = "close", size: int = 30, fast:
     df = with_index(df, keys, ts)
     w = series_window(keys, ts)
     # b[i]: buffer position i (0 oldest, size - 1 current)
-    b = [F.lag(col, size - 1 - i).over(w) for i in range(size)]
     names = [f"__b{i}" for i in range(size)]
-    df = df.select("*", *[c.alias(n) for c, n in zip(b, names)])
+    df = df.select("*", *[F.lag(col, size - 1 - i).over(w).alias(n) for i, n in enumerate(names)])
     cols = [F.col(n) for n in names]
-    last, prev = size - 1, size - 2
-
-    def mean_ending(pos: int, n: int) -> Column:
-        return _dot(np.array([1.0 / n if pos - n < i <= pos else 0.0 for i in range(size)]), cols)
-
-    f, s, g = macd_spans
-    line = _ema_weights(size, f) - _ema_weights(size, s)
-    signal = _ema_weights(size, g) @ line
-    a = 1.0 / rsi_n
-    # gains enter at positions 1..size-1; the restarted average seeds at 0
-    rsi_w = np.array([a * (1.0 - a) ** (last - i) if i >= 1 else 0.0 for i in range(size)])
+    weights = buffer_weights(size, fast, slow, macd_spans, rsi_n)
     changes = [None] + [cols[i] - cols[i - 1] for i in range(1, size)]
     gains = [F.lit(0.0)] + [F.greatest(c, F.lit(0.0)) for c in changes[1:]]
     losses = [F.lit(0.0)] + [F.greatest(-c, F.lit(0.0)) for c in changes[1:]]
-    avg_gain, avg_loss = _dot(rsi_w, gains), _dot(rsi_w, losses)
+    avg_gain, avg_loss = _dot(weights["rsi"], gains), _dot(weights["rsi"], losses)
     rsi_value = F.when(avg_loss == 0, F.lit(100.0)).otherwise(
         F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + avg_gain / avg_loss)
     )
-    out = df.filter(F.col(INDEX) >= size - 1).select(
+    return df.filter(F.col(INDEX) >= size - 1).select(
         *[c for c in df.columns if not c.startswith("__b")],
-        mean_ending(prev, fast).alias("sma_fast_prev"),
-        mean_ending(last, fast).alias("sma_fast"),
-        mean_ending(prev, slow).alias("sma_slow_prev"),
-        mean_ending(last, slow).alias("sma_slow"),
-        _dot(line[prev], cols).alias("macd_prev"),
-        _dot(line[last], cols).alias("macd"),
-        _dot(signal[prev], cols).alias("signal_prev"),
-        _dot(signal[last], cols).alias("signal"),
+        *[_dot(weights[k], cols).alias(k) for k in BUFFER_OUTPUTS[:-1]],
         rsi_value.alias("rsi"),
     )
-    return out

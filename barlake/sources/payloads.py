@@ -139,3 +139,19 @@ def parse_positions(snapshots: DataFrame) -> DataFrame:
             F.coalesce(F.col("long_units"), F.lit(0)) + F.coalesce(F.col("short_units"), F.lit(0)),
         )
     )
+
+
+def account_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per usable poll: balance and the non-flat positions as an
+    array of (instrument, net_units), from a single parse of the body."""
+    def net(p):
+        longs = F.coalesce(p["long"]["units"].try_cast("double").cast("long"), F.lit(0))
+        shorts = F.coalesce(p["short"]["units"].try_cast("double").cast("long"), F.lit(0))
+        return F.struct(p["instrument"].alias("instrument"), (longs + shorts).alias("net_units"))
+
+    positions = F.filter(F.transform(F.col("a.positions"), net), lambda x: x["net_units"] != 0)
+    return _accounts(snapshots).select(
+        "snapshot_id", "account_id", "polled_at",
+        F.col("a.balance").try_cast("double").alias("balance"),
+        positions.alias("positions"),
+    )
