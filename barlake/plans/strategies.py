@@ -100,7 +100,7 @@ def rotation_backtest_defensive(spark: SparkSession, base: str) -> DataFrame:
     """Whole defensive rotation: signals, orders, fills and daily value, each
     written as a table, and the values exported as CSV."""
     r = Rotation(spark, base)
-    write_table(r.signals, "rotation_signals")
+    r.signals = write_table(r.signals, "rotation_signals")
     fills = write_table(r.fills(), "rotation_fills")
     values = write_table(r.values(fills), "rotation_values")
     values.write.mode("overwrite").option("header", "true").csv(output_path(spark, "rotation_values_csv"))

@@ -44,9 +44,13 @@ def rejection_reason(c: Column | None = None) -> Column:
 
 
 def validate_bars(raw: DataFrame) -> DataFrame:
-    """Valid bars, repeats collapsed, with a non-finite ``adj_close`` as NULL."""
+    """Valid bars, repeats collapsed, with a non-finite ``adj_close`` as NULL.
+
+    The rows are hashed on symbol before the de-duplication, so every later
+    per-symbol window or aggregate reuses this one exchange. A symbol has one
+    bar per trading day, so no symbol can dominate a partition."""
     return (
-        collapse_repeats(raw)
+        clustered_series(raw)
         .filter(rejection_reason().isNull())
         .withColumn("adj_close", finite("adj_close"))
         .select(*BAR_COLUMNS)
