@@ -76,3 +76,14 @@ def per_bar_sharpe(r: Column | str) -> Column:
     r = _c(r)
     sd = F.stddev_samp(r)
     return F.when(sd == 0, F.lit(0.0)).otherwise(safe_div(F.avg(r), sd))
+
+
+def cagr(final: Column | str, capital: Column | str, years: Column | str) -> Column:
+    """``(final / capital)^(1 / years) - 1`` (row-level, after aggregation)."""
+    return F.pow(_c(final) / _c(capital), F.lit(1.0) / _c(years)) - F.lit(1.0)
+
+
+def volatility(r: Column | str, periods: int = 1) -> Column:
+    """Sample deviation of returns scaled by ``sqrt(periods)``: 1 daily,
+    21 monthly, 252 annual."""
+    return annual_volatility(r, periods)
