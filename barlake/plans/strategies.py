@@ -143,8 +143,11 @@ def untraded_symbols(spark: SparkSession, base: str) -> DataFrame:
     return all_members.join(r.orders(), [PORTFOLIO, "ts", "symbol"], "left_anti").select(PORTFOLIO, "ts", "symbol")
 
 
-def comparison_report(spark: SparkSession, base: str, rf: float = COMPARISON_RF) -> DataFrame:
-    """Rotation, buy-and-hold and index side by side per portfolio."""
+def comparison_series(spark: SparkSession, base: str) -> DataFrame:
+    """Daily value of the defensive rotation, its buy-and-hold baseline and
+    an index position bought with the same capital, per portfolio, with the
+    daily simple return ``r`` of each and the index's return ``ir`` beside
+    it, plus the portfolio's starting ``capital``."""
     r = Rotation(spark, base)
     strategy = r.values(r.fills()).select(PORTFOLIO, "ts", "value").withColumn("series", F.lit("strategy"))
     passive = r.values(None).select(PORTFOLIO, "ts", "value").withColumn("series", F.lit("buy_hold"))
@@ -166,7 +169,12 @@ def comparison_report(spark: SparkSession, base: str, rf: float = COMPARISON_RF)
     ws = series_window([PORTFOLIO, "series"])
     series = series.withColumn("r", F.col("value") / F.lag("value").over(ws) - F.lit(1.0))
     index_r = series.filter(F.col("series") == "index").select(PORTFOLIO, "ts", F.col("r").alias("ir"))
-    series = series.join(index_r, [PORTFOLIO, "ts"], "left").join(capital, PORTFOLIO)
+    return series.join(index_r, [PORTFOLIO, "ts"], "left").join(capital, PORTFOLIO)
+
+
+def comparison_report(spark: SparkSession, base: str, rf: float = COMPARISON_RF) -> DataFrame:
+    """Rotation, buy-and-hold and index side by side per portfolio."""
+    series = comparison_series(spark, base)
     agg = series.groupBy(PORTFOLIO, "series").agg(
         F.max_by("value", "ts").alias("final_value"),
         F.first("capital").alias("capital"),
@@ -194,6 +202,18 @@ def comparison_report(spark: SparkSession, base: str, rf: float = COMPARISON_RF)
     )
 
 
+def volatility_horizons(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of each comparison series at three horizons: the sample deviation
+    of its daily simple returns (one day), scaled by sqrt(21) for a month and
+    by sqrt(252) for a year, per portfolio and series."""
+    daily = F.stddev_samp("r")
+    return comparison_series(spark, base).groupBy(PORTFOLIO, "series").agg(
+        daily.alias("daily_vol"),
+        (daily * F.sqrt(F.lit(21.0))).alias("monthly_vol"),
+        (daily * F.sqrt(F.lit(252.0))).alias("annual_vol"),
+    )
+
+
 def reversal_orders_50_200(spark: SparkSession, base: str) -> DataFrame:
     return trading.reversal_orders(market.series_bars(spark, base), 50, 200)
 
