@@ -10,10 +10,15 @@ from barlake.functions.columns import positive
 TICK_COLUMNS = ["tick_id", "symbol", "ts", "price", "size", "venue", "received_at", "lateness_s"]
 
 
+#: White space trimmed from both ends of a ticker: space, tab, line feed,
+#: vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
 def normalise_symbol(c: Column | str) -> Column:
     """Ticker without surrounding white space, in upper case."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.upper(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.upper(F.trim(c, F.lit(WHITE_SPACE)))
 
 
 def lateness_seconds(ts: str = "ts", received: str = "received_at") -> Column:
