@@ -12,6 +12,7 @@ from barlake.functions.joins import checked_broadcast
 from barlake.operators import indicators as ind
 from barlake.operators import reports, returns
 from barlake.operators import signals as sig
+from barlake.session import output_path
 from barlake.sources import bars as bars_src
 from barlake.sources import reference
 from barlake.sources.tables import read_table, write_table
@@ -104,6 +105,10 @@ def normalise_sectors(spark: SparkSession, base: str) -> DataFrame:
     return reference.equity_sectors(read_table(spark, base, "security_master"))
 
 
+#: Most symbol columns a wide (spreadsheet) export may have.
+MAX_WIDE_SYMBOLS = 10_000
+
+
 def wide_close_export(spark: SparkSession, base: str) -> DataFrame:
     """Closes with one column per symbol and one row per date, written as CSV
     for spreadsheets. The column list is the distinct symbols (one column
@@ -111,10 +116,11 @@ def wide_close_export(spark: SparkSession, base: str) -> DataFrame:
     bars = bars_src.collapse_repeats(bars_src.read_daily_bars(spark, base)).filter(
         F.col("close").isNotNull()
     )
-    symbols = sorted(r.symbol for r in bars.select("symbol").distinct().collect())
+    found = bars.select("symbol").distinct().limit(MAX_WIDE_SYMBOLS + 1).collect()
+    if len(found) > MAX_WIDE_SYMBOLS:
+        raise ValueError(f"a wide export holds at most {MAX_WIDE_SYMBOLS} symbol columns")
+    symbols = sorted(r.symbol for r in found)
     wide = bars.groupBy("ts").pivot("symbol", symbols).agg(F.first("close")).orderBy("ts")
-    from barlake.session import output_path
-
     wide.write.mode("overwrite").option("header", "true").csv(output_path(spark, "wide_closes_csv"))
     return wide
 
