@@ -23,13 +23,15 @@ def collapse_repeats(bars: DataFrame, keys=BAR_KEYS) -> DataFrame:
 
 
 def clustered_series(bars: DataFrame, keys=("symbol",)) -> DataFrame:
-    """Repeats collapsed after one hash exchange on the series key.
+    """Repeats collapsed, then one hash exchange on the series key.
 
-    Hashing on the series key alone also satisfies the per-(symbol, ts)
-    de-duplication and every later per-symbol window, so the whole indicator
-    pipeline runs on this single shuffle.
+    The de-duplication runs first, with partial aggregation before its own
+    shuffle, so a bar redelivered any number of times is reduced on the map
+    side and never piles up in one task. What remains is at most one row per
+    series and date; hashing it on the series key serves every later
+    per-series window and aggregate of the indicator pipeline.
     """
-    return bars.repartition(*keys).dropDuplicates([*keys, "ts"])
+    return collapse_repeats(bars, [*keys, "ts"]).repartition(*keys)
 
 
 def rejection_reason(c: Column | None = None) -> Column:
@@ -46,12 +48,12 @@ def rejection_reason(c: Column | None = None) -> Column:
 def validate_bars(raw: DataFrame) -> DataFrame:
     """Valid bars, repeats collapsed, with a non-finite ``adj_close`` as NULL.
 
-    The rows are hashed on symbol before the de-duplication, so every later
-    per-symbol window or aggregate reuses this one exchange. A symbol has one
-    bar per trading day, so no symbol can dominate a partition."""
+    Rejected rows are dropped before the de-duplication (copies are whole
+    rows, so every copy of a bar passes or fails alike), and the result is
+    hashed on symbol, so later per-symbol windows and aggregates reuse that
+    exchange. After de-duplication a symbol has one bar per trading day."""
     return (
-        clustered_series(raw)
-        .filter(rejection_reason().isNull())
+        clustered_series(raw.filter(rejection_reason().isNull()))
         .withColumn("adj_close", finite("adj_close"))
         .select(*BAR_COLUMNS)
     )
@@ -70,7 +72,7 @@ def rejected_bars(raw: DataFrame) -> DataFrame:
 def price_series(raw: DataFrame, keys=("symbol",)) -> DataFrame:
     """Bars for indicator work: repeats collapsed and rows without a positive
     close dropped, clustered by series key."""
-    return clustered_series(raw, keys).filter(positive("close"))
+    return clustered_series(raw.filter(positive("close")), keys)
 
 
 def read_daily_bars(spark: SparkSession, base: str) -> DataFrame:
