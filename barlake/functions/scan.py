@@ -79,26 +79,29 @@ def linear_scans(df: DataFrame, specs: list[Recurrence], keys: Keys, index: str)
     for n, group in enumerate(_groups(specs)):
         length = _block_length([g.beta for g in group])
         blk, pos = f"__blk{n}", f"__pos{n}"
-        df = df.withColumn(blk, F.floor(F.col(index) / length)).withColumn(
-            pos, F.col(index) - F.col(blk) * length
-        )
+        block = F.floor(F.col(index) / length)
+        df = df.withColumns({blk: block, pos: F.col(index) - block * length})
         in_block = (
             Window.partitionBy(*keys, blk)
             .orderBy(index)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
         before = Window.partitionBy(*keys).orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
-        for spec in group:
-            scaled = spec.weight * spec.value * F.pow(F.lit(spec.beta), -F.col(pos))
-            df = df.withColumn(f"__s_{spec.out}", F.sum(scaled).over(in_block))
-        for spec in group:
-            block_end = F.when(F.col(pos) == length - 1, F.col(f"__s_{spec.out}"))
-            df = df.withColumn(f"__t_{spec.out}", F.last(block_end, ignorenulls=True).over(before))
-        for spec in group:
-            carry = F.coalesce(F.col(f"__t_{spec.out}"), F.lit(0.0)) * F.lit(spec.beta**length)
-            df = df.withColumn(
-                spec.out,
-                F.pow(F.lit(spec.beta), F.col(pos)) * (carry + F.col(f"__s_{spec.out}")),
-            ).drop(f"__s_{spec.out}", f"__t_{spec.out}")
-        df = df.drop(blk, pos)
+        # each stage adds all of the group's columns at once (one analysis)
+        df = df.withColumns({
+            f"__s_{spec.out}": F.sum(spec.weight * spec.value * F.pow(F.lit(spec.beta), -F.col(pos))).over(in_block)
+            for spec in group
+        })
+        df = df.withColumns({
+            f"__t_{spec.out}": F.last(
+                F.when(F.col(pos) == length - 1, F.col(f"__s_{spec.out}")), ignorenulls=True
+            ).over(before)
+            for spec in group
+        })
+        df = df.withColumns({
+            spec.out: F.pow(F.lit(spec.beta), F.col(pos))
+            * (F.coalesce(F.col(f"__t_{spec.out}"), F.lit(0.0)) * F.lit(spec.beta**length) + F.col(f"__s_{spec.out}"))
+            for spec in group
+        })
+        df = df.drop(blk, pos, *[f"__{k}_{spec.out}" for spec in group for k in ("s", "t")])
     return df
