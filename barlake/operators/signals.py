@@ -122,8 +122,9 @@ def triple_confirmation(df: DataFrame, rsi_buy: float = 30.0, rsi_sell: float =
     RSI below ``rsi_buy``; sell on both down-crosses with RSI above
     ``rsi_sell``; buy is checked first.
 
-    ``macd_rule="literal"`` compares the MACD line with the previous signal
-    value the way the original trader did; the default is a true cross.
+    ``macd_rule="literal"`` compares the MACD line with the previous bar's
+    signal value (a looser test some live rules use); the default is a true
+    cross of line and signal.
     """
     sfp, sf, ssp, ss = (F.col(c) for c in ("sma_fast_prev", "sma_fast", "sma_slow_prev", "sma_slow"))
     mp, m, gp, g = (F.col(c) for c in ("macd_prev", "macd", "signal_prev", "signal"))
