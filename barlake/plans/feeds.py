@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barlake.operators import ledger as ledger_ops
 from barlake.operators.resample import resample_ohlcv
@@ -17,10 +18,13 @@ def clean_ticks(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingest_ticks(spark: SparkSession, base: str) -> DataFrame:
-    """Clean ticks written as a table, invalid prices to a quarantine table."""
+    """Clean and quarantined ticks from one scan, written as one table
+    partitioned by ``quality`` (``quality=clean`` is the clean tick table,
+    ``quality=quarantine`` holds invalid prices); returns the clean part,
+    which the read prunes to its partition."""
     raw = read_table(spark, base, "ticks")
-    write_table(ticks.invalid_ticks(raw), "ticks_quarantine")
-    return write_table(ticks.clean_ticks(raw), "ticks_clean")
+    stored = write_table(ticks.ticks_by_quality(raw), "ticks_by_quality", partition_by=["quality"])
+    return stored.filter(F.col("quality") == "clean").drop("quality")
 
 
 def _tick_bars(spark: SparkSession, base: str, interval: str) -> DataFrame:

@@ -45,6 +45,19 @@ def clean_ticks(ticks: DataFrame) -> DataFrame:
     )
 
 
+def ticks_by_quality(ticks: DataFrame) -> DataFrame:
+    """One row per tick id with ``quality`` 'clean' (finite positive price)
+    or 'quarantine'. Copies of a tick are whole rows, so a single scan and a
+    single de-duplication serve both sides."""
+    quality = F.when(positive("price"), F.lit("clean")).otherwise(F.lit("quarantine"))
+    return (
+        tidy_ticks(ticks)
+        .dropDuplicates(["tick_id"])
+        .withColumn("quality", quality)
+        .select(*TICK_COLUMNS, "quality")
+    )
+
+
 def invalid_ticks(ticks: DataFrame) -> DataFrame:
     """Ticks whose price is NULL, NaN, infinite or not positive (one per id)."""
     return tidy_ticks(ticks.filter(~positive("price"))).dropDuplicates(["tick_id"]).select(
