@@ -21,3 +21,30 @@ def test_quarantine_holds_invalid_prices_once(spark, odd):
     assert got == sorted(want["tick_id"].tolist()) and len(got) > 0
     # no tick id on both sides
     assert clean.join(quarantine, "tick_id").count() == 0
+
+
+def test_quality_split_on_built_rows(spark):
+    import datetime as dt
+
+    from barlake.sources.ticks import TICK_COLUMNS, ticks_by_quality
+
+    t = dt.datetime(2024, 3, 8, 14, 30)
+    # made-up ticks: a redelivered good tick, NULL, NaN, infinite, zero and negative prices
+    rows = [
+        (1, " eur_usd ", t, 1.1, 10, "X", t),
+        (1, " eur_usd ", t, 1.1, 10, "X", t),
+        (2, "EUR_USD", t, None, 5, "X", t),
+        (3, "EUR_USD", t, float("nan"), 5, "X", t),
+        (4, "EUR_USD", t, float("inf"), 5, "X", t),
+        (5, "EUR_USD", t, 0.0, 5, "X", t),
+        (6, "EUR_USD", t, -1.0, None, "X", t),
+        (7, "gbp_usd\t", t, 1.3, None, "Y", t + dt.timedelta(seconds=2)),
+    ]
+    df = spark.createDataFrame(
+        rows, "tick_id long, symbol string, ts timestamp, price double, size long, venue string, received_at timestamp"
+    )
+    out = {r.tick_id: r for r in ticks_by_quality(df).collect()}
+    assert sorted(out) == [1, 2, 3, 4, 5, 6, 7]
+    assert {k for k, r in out.items() if r.quality == "clean"} == {1, 7}
+    assert out[1].symbol == "EUR_USD" and out[7].symbol == "GBP_USD" and out[7].lateness_s == 2.0
+    assert list(ticks_by_quality(df).columns) == [*TICK_COLUMNS, "quality"]
