@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, language_id, licences, quality, toxicity
+from barlake.llm import bpe, jaccard_join, language_id, licences, quality, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -78,3 +78,8 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document declares, if any."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return licences.document_licences(docs, licences.train(docs))
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Shingle count and near-duplicate component of each document."""
+    return jaccard_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
