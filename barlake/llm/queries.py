@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, jaccard_join, language_id, licences, quality, toxicity
+from barlake.llm import bpe, jaccard_join, language_id, licences, quality, repeats, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -83,3 +83,15 @@ def document_licences(spark: SparkSession, folder: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Shingle count and near-duplicate component of each document."""
     return jaccard_join.near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when repeated passages are removed."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.without_repeats(docs).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_removed",
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
