@@ -8,11 +8,26 @@ in place of long texts.
 from __future__ import annotations
 
 import os
+import uuid
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.llm import bpe, jaccard_join, language_id, licences, quality, repeats, toxicity
+from barlake.llm import (
+    bpe,
+    chat_format,
+    decontamination,
+    jaccard_join,
+    language_id,
+    licences,
+    quality,
+    repeats,
+    toxicity,
+    web_archive,
+)
+from barlake.session import checkpoint_root, cut_lineage
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,3 +110,50 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items that documents contain."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.contaminated(docs, _table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page under the shared checkpoint folder, then list the
+    records that the archives hold."""
+    target = f"{checkpoint_root(spark)}/archives-{uuid.uuid4().hex}"
+    written = cut_lineage(web_archive.write_archives(_table(spark, folder, "pages"), target))
+    # one archive a task: there are few rows, each of them a large file
+    return web_archive.read_archives(written.repartition(max(1, written.count()), "path"), target)
+
+
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations (``conv_id``, ``turn``, ``role``, ``text``) and
+    describe, read back from the transcripts, their turns and what the loss
+    mask covers."""
+
+    @F.arrow_udf(
+        "struct<n_turns: bigint, turns_sha256: string, loss_chars: bigint, loss_sha256: string, formatted_chars: bigint>"
+    )
+    def read_back(formatted: pa.Array, spans: pa.Array) -> pa.Array:
+        rows = []
+        for text, covered in zip(formatted, spans):
+            text = text.as_py()
+            turns = chat_format.parse(text)
+            said = "".join(f"{role}\n{words}\n" for role, words in turns)
+            loss = "".join(chat_format.unescape(text[s["start"] : s["stop"]]) for s in covered.as_py())
+            rows.append(
+                {
+                    "n_turns": len(turns),
+                    "turns_sha256": sha256(said.encode()).hexdigest(),
+                    "loss_chars": len(loss),
+                    "loss_sha256": sha256(loss.encode()).hexdigest(),
+                    "formatted_chars": len(text),
+                }
+            )
+        longs = ("n_turns", "loss_chars", "formatted_chars")
+        names = ("n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
+        return pa.array(rows, pa.struct([(n, pa.int64() if n in longs else pa.string()) for n in names]))
+
+    chats = chat_format.format_chats(chat_format.message_events(turns))
+    return chats.withColumn("found", read_back("formatted", "loss_spans")).select("conv_id", "found.*")
