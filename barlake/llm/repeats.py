@@ -215,8 +215,9 @@ def cut_spans(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int, in
     return b"".join(kept), removed, runs
 
 
-def without_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
-    """Add ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``.
+def without_repeats(docs: DataFrame, length: int = MIN_BYTES, whole_signs: bool = False) -> DataFrame:
+    """Add ``kept`` (the remaining bytes), ``n_removed`` and ``n_spans``. With
+    ``whole_signs``, ``kept`` leaves out characters that a removal cut in two.
 
     Texts count as UTF-8 bytes, NULL as the empty text, and no match crosses a
     text's end. Every occurrence is removed, also within one text and in rows
@@ -230,6 +231,8 @@ def without_repeats(docs: DataFrame, length: int = MIN_BYTES) -> DataFrame:
             for t, found in zip(texts, spans)
         ]
         kept, removed, runs = map(list, zip(*rows)) if rows else ([], [], [])
+        if whole_signs:
+            kept = [k.decode("utf-8", "ignore").encode() for k in kept]
         columns = [pa.array(kept, pa.binary()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64())]
         return pa.StructArray.from_arrays(columns, ["kept", "n_removed", "n_spans"])
 

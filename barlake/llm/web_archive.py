@@ -115,6 +115,8 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
         store, root = pafs.FileSystem.from_uri(folder)
         store.create_dir(root, recursive=True)
         known = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+        if known:
+            known.precompute_compress(level=3)
         squeeze = zstandard.ZstdCompressor(level=3, dict_data=known, write_checksum=True)
         pages_left = (page for batch in batches for page in batch.to_pylist())
         page = next(pages_left, None)
