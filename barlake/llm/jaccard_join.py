@@ -107,8 +107,9 @@ def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def list_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """The inverted lists, or buckets of equal subsets, that a set is in."""
+def list_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+    """The inverted lists, or buckets of equal subsets, that a set is in, and
+    the shingle's rank in the set for each list (0 for a bucket)."""
     size, light = len(shingles), boundary(percent)
     keys = [shingles[:0]]
     if size <= light:
@@ -116,9 +117,11 @@ def list_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             chosen = np.array(list(combinations(shingles, c)), np.uint64)
             weights = mix(np.arange(1, c + 1, dtype=np.uint64) + np.uint64(1000 * c)) | np.uint64(1)
             keys.append(mix((chosen * weights).sum(axis=1, dtype=np.uint64)))
+    buckets = sum(map(len, keys))
     if size * 100 >= (light + 1) * percent:
         keys.append(shingles[: size - shared(size, percent) + common_lists(size, percent)])
-    return np.concatenate(keys)
+    joined = np.concatenate(keys)
+    return joined, np.maximum(np.arange(1 - buckets, len(joined) + 1 - buckets), 0)
 
 
 def _document_sets(docs: DataFrame, percent: int) -> DataFrame:
@@ -135,27 +138,72 @@ def _document_sets(docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _postings(docs: DataFrame, percent: int) -> DataFrame:
-    """``key`` and ``set_id`` for every list that a document's set is in."""
+    """``key``, ``set_id`` and ``rank`` for every list that a set is in."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids, waiting = [], [], 0
             for shingles in shingle_sets(batch.column("text")):
                 keys.append(list_keys(shingles, percent))
-                ids.append(np.full(len(keys[-1]), set_id(shingles)))
-                waiting += len(keys[-1])
+                ids.append(np.full(len(keys[-1][0]), set_id(shingles)))
+                waiting += len(ids[-1])
                 if waiting > 500_000:
                     yield _posting_batch(keys, ids)
                     keys, ids, waiting = [], [], 0
             if keys:
                 yield _posting_batch(keys, ids)
 
-    return docs.select("text").mapInArrow(rows, "key bigint, set_id bigint")
+    return docs.select("text").mapInArrow(rows, "key bigint, set_id bigint, rank int")
 
 
-def _posting_batch(keys: list[np.ndarray], ids: list[np.ndarray]) -> pa.RecordBatch:
-    columns = [pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(ids).astype(np.int64))]
-    return pa.RecordBatch.from_arrays(columns, ["key", "set_id"])
+def _posting_batch(keys: list[tuple[np.ndarray, np.ndarray]], ids: list[np.ndarray]) -> pa.RecordBatch:
+    columns = [
+        pa.array(np.concatenate([k for k, _ in keys]).view(np.int64)),
+        pa.array(np.concatenate(ids).astype(np.int64)),
+        pa.array(np.concatenate([r for _, r in keys]).astype(np.int32)),
+    ]
+    return pa.RecordBatch.from_arrays(columns, ["key", "set_id", "rank"])
+
+
+def _reachable(lists: DataFrame, percent: int) -> DataFrame:
+    """``lists`` without the sets that are in too few of them to have a link,
+    with ``strong``: whether the set can be the smaller one of a link.
+
+    The smaller of two linked sets shares more of its shingles than the larger
+    one, and so more of the lists it is in.
+    """
+    n = F.col("n")
+    least = F.ceil(n * percent / 100)
+    any_link = F.greatest(F.lit(1), F.floor(least / 12))
+    as_smaller = F.ceil(2 * n * percent / (100 + percent)) - least + any_link
+    light = n <= boundary(percent)
+    counts = lists.groupBy("set_id").agg(F.count("*").alias("lists"), F.first("n").alias("n"))
+    counts = counts.where(light | (F.col("lists") >= any_link)).select(
+        "set_id", (light | (F.col("lists") >= as_smaller)).alias("strong")
+    )
+    in_list = Window.partitionBy("key")
+    return (
+        lists.join(counts, "set_id")
+        .withColumns(
+            {"low": F.min("component").over(in_list), "high": F.max("component").over(in_list), "any": F.max("strong").over(in_list)}
+        )
+        .where("low != high and any")
+        .drop("low", "high", "any")
+    )
+
+
+def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
+    """The different pairs (``a``, ``b``) of ``pairs`` (one row for each list
+    that both are in, with sizes and ranks) that can still be similar: beyond
+    the last common list, they share at most what is left of either set."""
+    last = F.least(F.col("n_a") - F.max("rank_a"), F.col("n_b") - F.max("rank_b"))
+    needed = (F.col("n_a") + F.col("n_b")) * percent
+    return (
+        pairs.groupBy("a", "b", "n_a", "n_b")
+        .agg((F.count("*") + last).alias("most"), F.min("rank_a").alias("bucket"))
+        .where((F.col("bucket") == 0) | (F.col("most") * (100 + percent) >= needed))
+        .select("a", "b")
+    )
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
@@ -206,50 +254,55 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         _postings(docs, percent)
         .withColumns({"low": F.min("set_id").over(in_list), "high": F.max("set_id").over(in_list)})
         .where("low != high")
-        .select("key", "set_id")
+        .select("key", "set_id", "rank")
         .distinct()
+        .join(classes.select("set_id", "n"), "set_id")
+        .withColumn("component", F.col("set_id"))
     )
-    lists = cut_lineage(lists)
-    needed = F.when(F.col("n") <= boundary(percent), 1).otherwise(
-        F.greatest(F.lit(1), F.floor(F.ceil(F.col("n") * percent / 100) / 12))
-    )
-    possible = cut_lineage(
-        lists.groupBy("set_id").count().join(classes, "set_id").where(F.col("count") >= needed).select("set_id", "n", "first_doc")
-    )
-    lists = cut_lineage(lists.join(possible.select("set_id", "n"), "set_id"))
-    sets = _whole_sets(docs.join(possible.select(F.col("first_doc").alias("doc_id")), "doc_id", "left_semi"))
+    lists = cut_lineage(_reachable(lists, percent))
+    possible = lists.select("set_id").distinct().join(classes, "set_id").select(F.col("first_doc").alias("doc_id"))
+    sets = _whole_sets(docs.join(possible, "doc_id", "left_semi"))
     sets = cut_lineage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
 
-    hub = F.min(F.struct("n", "set_id")).over(in_list)
+    hub = F.min(F.struct("n", "set_id", "rank")).over(in_list)
     to_hub = (
         lists.withColumn("hub", hub)
         .where((F.col("set_id") != F.col("hub.set_id")) & (F.col("hub.n") * 100 >= F.col("n") * percent))
-        .select(F.col("set_id").alias("a"), F.col("hub.set_id").alias("b"))
-        .distinct()
+        .select(
+            F.col("hub.set_id").alias("a"), F.col("hub.n").alias("n_a"), F.col("hub.rank").alias("rank_a"),
+            F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("rank").alias("rank_b"),
+        )
     )
-    links = cut_lineage(_verified(to_hub, sets, percent))
-    found = components(links)
+    links = cut_lineage(_verified(_candidates(to_hub, percent), sets, percent))
+    found = components(links).withColumnRenamed("node", "set_id")
     members = (
-        lists.join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+        lists.drop("component", "strong")
+        .join(found, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
-        .withColumns({"low": F.min("component").over(in_list), "high": F.max("component").over(in_list)})
+    )
+    members = (
+        members.withColumns({"low": F.min("component").over(in_list), "high": F.max("component").over(in_list)})
         .where("low != high")
         .drop("low", "high")
     )
-    members = cut_lineage(members)
-    one, other = members.alias("one"), members.alias("other")
+    members = cut_lineage(_reachable(members, percent))
+    one, other = members.where("strong").alias("one"), members.alias("other")
+    later = (F.col("other.n") > F.col("one.n")) | (
+        (F.col("other.n") == F.col("one.n")) & (~F.col("other.strong") | (F.col("other.set_id") > F.col("one.set_id")))
+    )
     apart = (
         one.join(other, F.col("one.key") == F.col("other.key"))
         .where(
-            (F.col("one.component") < F.col("other.component"))
+            later
+            & (F.col("one.component") != F.col("other.component"))
             & (F.col("one.n") * 100 >= F.col("other.n") * percent)
-            & (F.col("other.n") * 100 >= F.col("one.n") * percent)
         )
-        .groupBy(F.col("one.set_id").alias("a"), F.col("other.set_id").alias("b"))
-        .agg(F.count("*").alias("lists"), F.min(F.least("one.n", "other.n")).alias("n"))
-        .where(F.col("lists") >= needed)
-        .select("a", "b")
+        .select(
+            F.col("one.set_id").alias("a"), F.col("one.n").alias("n_a"), F.col("one.rank").alias("rank_a"),
+            F.col("other.set_id").alias("b"), F.col("other.n").alias("n_b"), F.col("other.rank").alias("rank_b"),
+        )
     )
+    apart = _candidates(apart, percent)
     links = links.unionByName(_verified(apart, sets, percent))
     found = components(links).withColumnRenamed("node", "set_id")
     grouped = classes.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
