@@ -8,11 +8,12 @@ recurrence ``y_t = beta * y_{t-1} + c_t * x_t``, so
 Computing that sum with a running window needs ``beta^-j`` weights, which
 overflow on long series. Rows are therefore cut into blocks of ``L`` rows,
 where ``beta^L`` is below double precision. Inside a block the weights are
-``beta^-(pos)``, bounded by ``beta^-L``; the contribution of all earlier
-blocks is the previous block's total scaled by ``beta^L`` (older blocks add
-less than one part in 1e18 and are dropped). Every step is a native window
-function, so a series of any length streams through sorted windows that
-spill to disk instead of being loaded into one task's memory.
+``beta^-(pos)``, bounded by ``beta^-L``; earlier blocks enter with their
+totals, scaled by ``beta^L`` for each block in between. As many totals are
+carried as can still be told from 0 in a double, since in a long flat stretch
+the oldest rows are all that a result consists of. Every step is a native
+window function, so a series of any length streams through sorted windows
+that spill to disk instead of being loaded into one task's memory.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import Keys
 
-# Relative weight below which older rows are ignored (below double precision).
+# Weight of a row one block later.
 _DECAY_LIMIT = 1e-18
+# Natural logarithm below which a double is 0.
+_ZERO_LOG = -746.0
 # Largest scale factor allowed inside a block; far below the double overflow.
 _MAX_SCALE_LOG = 650.0
 
@@ -67,6 +70,11 @@ def _groups(specs: list[Recurrence]) -> list[list[Recurrence]]:
     return groups
 
 
+def _carry(totals: Column, name: str, block: Column, decay: float) -> Column:
+    """What earlier blocks add at the start of ``block``."""
+    return F.aggregate(totals, F.lit(0.0), lambda sum_, t: sum_ + t[name] * F.pow(F.lit(decay), block - t["blk"]))
+
+
 def linear_scans(df: DataFrame, specs: list[Recurrence], keys: Keys, index: str) -> DataFrame:
     """Add each recurrence in ``specs`` as a column.
 
@@ -86,22 +94,20 @@ def linear_scans(df: DataFrame, specs: list[Recurrence], keys: Keys, index: str)
             .orderBy(index)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        before = Window.partitionBy(*keys).orderBy(index).rowsBetween(Window.unboundedPreceding, -1)
+        # the frame is the same for all rows of a block, so it is summed up once a block
+        carried = math.ceil(_ZERO_LOG / (length * math.log(max(g.beta for g in group))))
+        before = Window.partitionBy(*keys).orderBy(blk).rangeBetween(-carried, -1)
         # each stage adds all of the group's columns at once (one analysis)
         df = df.withColumns({
             f"__s_{spec.out}": F.sum(spec.weight * spec.value * F.pow(F.lit(spec.beta), -F.col(pos))).over(in_block)
             for spec in group
         })
-        df = df.withColumns({
-            f"__t_{spec.out}": F.last(
-                F.when(F.col(pos) == length - 1, F.col(f"__s_{spec.out}")), ignorenulls=True
-            ).over(before)
-            for spec in group
-        })
+        totals = F.struct(F.col(blk).alias("blk"), *[F.col(f"__s_{g.out}").alias(f"s{i}") for i, g in enumerate(group)])
+        df = df.withColumn(f"__t{n}", F.collect_list(F.when(F.col(pos) == length - 1, totals)).over(before))
         df = df.withColumns({
             spec.out: F.pow(F.lit(spec.beta), F.col(pos))
-            * (F.coalesce(F.col(f"__t_{spec.out}"), F.lit(0.0)) * F.lit(spec.beta**length) + F.col(f"__s_{spec.out}"))
-            for spec in group
+            * (_carry(F.col(f"__t{n}"), f"s{i}", F.col(blk), spec.beta**length) + F.col(f"__s_{spec.out}"))
+            for i, spec in enumerate(group)
         })
-        df = df.drop(blk, pos, *[f"__{k}_{spec.out}" for spec in group for k in ("s", "t")])
+        df = df.drop(blk, pos, f"__t{n}", *[f"__s_{spec.out}" for spec in group])
     return df

@@ -9,6 +9,7 @@ planned on one hash exchange by series key.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -69,20 +70,34 @@ def _ema_recurrence(out: str, value: Column, alpha: float) -> Recurrence:
 
 
 def emas(df: DataFrame, specs: dict[str, tuple[str, int]], keys: Keys = SYMBOL, ts: str = "ts",
-         hide_warmup: bool = False) -> DataFrame:
+         hide_warmup: bool = False, keep_gaps: bool = False) -> DataFrame:
     """EMAs ``{out: (column, span)}``: first value seeds, then
     ``e = a x + (1 - a) e_prev`` with ``a = 2 / (span + 1)``. With
     ``hide_warmup`` the first ``span - 1`` values are NULL (still used)."""
     df = with_index(df, keys, ts)
-    recs, copies = [], {}
-    for out, (col, span) in specs.items():
-        if span <= 1:
-            copies[out] = col
-        else:
-            recs.append(_ema_recurrence(out, F.col(col), _alpha(span)))
-    df = linear_scans(df, recs, keys, INDEX) if recs else df
-    for out, col in copies.items():
-        df = df.withColumn(out, F.col(col))
+    w = series_window(keys, ts)
+    # the distance e - x follows d = (1 - a) (d_prev - change of x): the level of
+    # x cancels, so a flat stretch leaves no rounding noise in differences of EMAs
+    recs = {
+        out: Recurrence(
+            f"__gap_{out}",
+            F.coalesce(F.lag(col).over(w) - F.col(col), F.lit(0.0)) * (1.0 - _alpha(span)),
+            F.lit(1.0),
+            1.0 - _alpha(span),
+        )
+        for out, (col, span) in specs.items()
+        if span > 1
+    }
+    steps = {f"__step_{out}": r.value for out, r in recs.items()}
+    if recs:
+        df = df.withColumns(steps)
+        df = linear_scans(df, [replace(r, value=F.col(f"__step_{out}")) for out, r in recs.items()], keys, INDEX)
+    df = df.withColumns({
+        out: F.col(col) + F.col(f"__gap_{out}") if out in recs else F.col(col) for out, (col, _) in specs.items()
+    })
+    if not keep_gaps:
+        df = df.drop(*[f"__gap_{out}" for out in recs])
+    df = df.drop(*steps)
     if hide_warmup:
         for out, (_, span) in specs.items():
             df = df.withColumn(out, F.when(F.col(INDEX) >= span - 1, F.col(out)))
@@ -94,10 +109,10 @@ def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, col: st
     """MACD line (fast EMA - slow EMA), its signal EMA and the histogram,
     with no warm-up mask."""
     line, sig, hist = names
-    df = emas(df, {"__ema_f": (col, fast), "__ema_s": (col, slow)}, keys, ts)
-    df = df.withColumn(line, F.col("__ema_f") - F.col("__ema_s")).drop("__ema_f", "__ema_s")
-    df = emas(df, {sig: (line, signal)}, keys, ts)
-    return df.withColumn(hist, F.col(line) - F.col(sig))
+    df = emas(df, {"f": (col, fast), "s": (col, slow)}, keys, ts, keep_gaps=True)
+    df = df.withColumn(line, F.col("__gap_f") - F.col("__gap_s")).drop("f", "s", "__gap_f", "__gap_s")
+    df = emas(df, {sig: (line, signal)}, keys, ts, keep_gaps=True)
+    return df.withColumn(hist, -F.col(f"__gap_{sig}")).drop(f"__gap_{sig}")
 
 
 def rsi(df: DataFrame, n: int = 14, col: str = "close", keys: Keys = SYMBOL, ts: str = "ts",

@@ -53,4 +53,4 @@ sc AS (SELECT param_id, instrument, product(1 + strat_ret) - 1 AS total_return,
          max(1 - wealth / peak) AS max_drawdown
        FROM wd GROUP BY param_id, instrument)
 SELECT instrument, param_id, sharpe FROM (SELECT *, row_number() OVER (PARTITION BY instrument
-  ORDER BY sharpe DESC NULLS LAST, param_id) AS n FROM sc) WHERE n = 1
+  ORDER BY round(sharpe, 12) DESC NULLS LAST, param_id) AS n FROM sc) WHERE n = 1

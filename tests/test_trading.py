@@ -93,3 +93,27 @@ def test_rotation_fills_sell_then_split_cash(spark):
     assert fills.units.tolist() == [-10, 12, 8]
     assert isclose(float(fills.cash_after.iloc[-1]), 500.0 - 12 * 20.0 - 8 * 30.0)
     assert isinstance(fills, pd.DataFrame)
+
+
+def test_valuation_uses_closes_from_before_the_first_fill(spark):
+    """A symbol without a bar on the account's first day keeps its last close."""
+    import datetime as dt
+
+    from barlake.operators.ledger import mark_to_market
+
+    day = dt.date(2020, 1, 3)
+    book = spark.createDataFrame(
+        [(1, "a", "X", dt.datetime(2020, 1, 3, 21), 0, 1, 100, 900.0), (2, "a", "Y", dt.datetime(2020, 1, 3, 21), 1, 1, 1, 890.0)],
+        "fill_id long, account_id string, symbol string, ts timestamp, seq int, units long, units_held long, cash double",
+    )
+    bars = spark.createDataFrame([("X", dt.date(2020, 1, 2), 1.0), ("Y", day, 10.0)], "symbol string, ts date, close double")
+    assert [(r.ts, r.holdings) for r in mark_to_market(book, bars).collect()] == [(day, 110.0)]
+
+
+def test_allocation_never_overspends(spark):
+    from barlake.operators.portfolio import allocate_shares
+
+    weights = spark.createDataFrame([("p", "A", 0.5001), ("p", "B", 0.5)], "portfolio_id string, symbol string, weight double")
+    prices = spark.createDataFrame([("A", 3.0), ("B", 2.0)], "symbol string, price double")
+    rows = allocate_shares(weights, prices).collect()
+    assert len(rows) == 2 and all(0 <= r.leftover < 3 for r in rows)
