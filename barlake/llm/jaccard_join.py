@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from barlake.llm.arrow_text import utf8_block
 from barlake.llm.components import components
 from barlake.llm.rolling import RangeHashes, mix
+from barlake.llm.scratch import Scratch
 from barlake.session import cut_lineage
 
 #: Words in a shingle, and the similarity in percent from which sets link.
@@ -34,6 +35,10 @@ SHINGLE, PERCENT = 5, 75
 #: Cost of following up one posting of an inverted list, in subsets written.
 POSTING_COST = 4
 
+#: Bits of the filter that tells which documents' whole sets are needed. It is
+#: sent to every executor as at most ``FILTER_BITS / 64`` rows of two numbers.
+FILTER_BITS = 1 << 26
+
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -206,20 +211,57 @@ def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _probably_in(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``wanted``, and few others,
+    found without moving a text."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    place, mask = F.floor(bit / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    filled = wanted.groupBy(place.alias("_place")).agg(F.bit_or(mask).alias("_mask"))
+    marked = docs.withColumns({"_at": place, "_bit": mask}).join(F.broadcast(filled), F.col("_at") == F.col("_place"))
+    return marked.where(F.col("_mask").bitwiseAND(F.col("_bit")) != 0).select("doc_id", "text")
+
+
+def parity_sketch(shingles: np.ndarray) -> bytes:
+    """Two to four bits a shingle: whether an odd number of shingles fall on
+    each. Shingles of only one of two sets are the only ones that can make
+    their sketches differ, each in one bit at most."""
+    bits = np.uint64(max(64, 1 << (2 * len(shingles) - 1).bit_length()))
+    odd = np.bincount((shingles % bits).astype(np.int64), minlength=int(bits)) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """Shingles that are in only one of two sets, at least, by their sketches."""
+    short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
+    folded = np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)
+    return int(np.bitwise_count(folded ^ short).sum())
+
+
 def _whole_sets(docs: DataFrame) -> DataFrame:
-    """``set_id`` and all its shingles, for each document of ``docs``."""
+    """``set_id``, sketch and all shingles, for each document of ``docs``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = list(shingle_sets(batch.column("text")))
-            columns = [pa.array([set_id(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "shingles"])
+            columns = [
+                pa.array([set_id(s) for s in sets], pa.int64()),
+                pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([parity_sketch(s) for s in sets], pa.binary()),
+                pa.array([s.tobytes() for s in sets], pa.binary()),
+            ]
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "sketch", "shingles"])
 
-    return docs.select("text").mapInArrow(rows, "set_id bigint, shingles binary")
+    return docs.select("text").mapInArrow(rows, "set_id bigint, n bigint, sketch binary, shingles binary")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The ``pairs`` (a, b) whose whole sets are similar enough."""
+    """The ``pairs`` (a, b) whose whole sets are similar enough. Sketches rule
+    out most of the others before whole sets are sent to the pairs."""
+
+    @F.arrow_udf("boolean")
+    def possible(left: pa.Array, right: pa.Array, size: pa.Array) -> pa.Array:
+        differ = (least_difference(a.as_py(), b.as_py()) for a, b in zip(left, right))
+        return pa.array([d * (100 + percent) <= n * (100 - percent) for d, n in zip(differ, size.to_pylist())], pa.bool_())
 
     @F.arrow_udf("boolean")
     def similar(left: pa.Array, right: pa.Array) -> pa.Array:
@@ -230,6 +272,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             out.append(100 * both >= percent * (len(a) + len(b) - both))
         return pa.array(out, pa.bool_())
 
+    left = sets.select(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("sketch").alias("left"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("sketch").alias("right"))
+    sketched = pairs.join(left, "a").join(right, "b")
+    pairs = sketched.where(possible("left", "right", F.col("n_a") + F.col("n_b"))).select("a", "b")
     left = sets.select(F.col("set_id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").where(similar("left", "right")).select("a", "b")
@@ -245,6 +291,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     reported as they come; a NULL ``doc_id`` is never the smallest of a group
     with others.
     """
+    scratch = Scratch(docs.sparkSession, "near-duplicates")
     documents = cut_lineage(_document_sets(docs, percent))
     classes = documents.where("n_shingles > 0").groupBy("set_id").agg(
         F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n")
@@ -259,10 +306,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .join(classes.select("set_id", "n"), "set_id")
         .withColumn("component", F.col("set_id"))
     )
-    lists = cut_lineage(_reachable(lists, percent))
+    lists = scratch.keep(_reachable(lists, percent), "lists")
     possible = lists.select("set_id").distinct().join(classes, "set_id").select(F.col("first_doc").alias("doc_id"))
-    sets = _whole_sets(docs.join(possible, "doc_id", "left_semi"))
-    sets = cut_lineage(sets.groupBy("set_id").agg(F.first("shingles").alias("shingles")))
+    sets = _whole_sets(_probably_in(docs.select("doc_id", "text"), possible))
+    sets = scratch.keep(sets.dropDuplicates(["set_id"]), "sets")
 
     hub = F.min(F.struct("n", "set_id", "rank")).over(in_list)
     to_hub = (
@@ -273,7 +320,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("rank").alias("rank_b"),
         )
     )
-    links = cut_lineage(_verified(_candidates(to_hub, percent), sets, percent))
+    links = scratch.keep(_verified(_candidates(to_hub, percent), sets, percent), "links")
     found = components(links).withColumnRenamed("node", "set_id")
     members = (
         lists.drop("component", "strong")
@@ -285,7 +332,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .where("low != high")
         .drop("low", "high")
     )
-    members = cut_lineage(_reachable(members, percent))
+    members = scratch.keep(_reachable(members, percent), "members")
     one, other = members.where("strong").alias("one"), members.alias("other")
     later = (F.col("other.n") > F.col("one.n")) | (
         (F.col("other.n") == F.col("one.n")) & (~F.col("other.strong") | (F.col("other.set_id") > F.col("one.set_id")))
@@ -305,6 +352,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     apart = _candidates(apart, percent)
     links = links.unionByName(_verified(apart, sets, percent))
     found = components(links).withColumnRenamed("node", "set_id")
+    scratch.remove()
     grouped = classes.join(found, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
     smallest = grouped.groupBy("component").agg(F.min("first_doc").alias("component_id"))
     named = grouped.join(smallest, "component").select("set_id", "component_id")
