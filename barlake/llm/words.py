@@ -23,13 +23,16 @@ def words(text: Column) -> Column:
     return F.coalesce(F.array_remove(F.split(text, SPACE), ""), F.array().cast("array<string>"))
 
 
+def run_hashes(hashes: Column, length: int, step: int = 1) -> Column:
+    """64-bit hashes of the runs of ``length`` consecutive values of an array of
+    hashes that start at every ``step``-th position; none where the array is
+    shorter."""
+    starts = F.sequence(F.lit(0), F.size(hashes) - length, F.lit(step))
+    hashed = F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(length)]))
+    return F.when(F.size(hashes) >= length, hashed).otherwise(F.array().cast("array<bigint>"))
+
+
 def window_hashes(items: Column, length: int) -> Column:
     """64-bit hashes of every run of ``length`` consecutive array items, by
     start position; none where the array is shorter."""
-
-    def windows(hashes: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(hashes) - length)
-        hashed = F.transform(starts, lambda i: F.xxhash64(*[hashes[i + k] for k in range(length)]))
-        return F.when(F.size(hashes) >= length, hashed).otherwise(F.array().cast("array<bigint>"))
-
-    return bind(F.transform(items, lambda w: F.xxhash64(w)), windows)
+    return bind(F.transform(items, lambda w: F.xxhash64(w)), lambda hashes: run_hashes(hashes, length))
