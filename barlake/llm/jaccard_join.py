@@ -20,7 +20,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barlake.llm.arrow_text import utf8_block
@@ -170,21 +170,30 @@ def _posting_batch(keys: list[tuple[np.ndarray, np.ndarray]], ids: list[np.ndarr
     return pa.RecordBatch.from_arrays(columns, ["key", "set_id", "rank"])
 
 
+def _lists_of_link(smaller: Column, larger: Column, percent: int) -> Column:
+    """Inverted lists that two linked sets of these sizes share at least: what
+    they have in common, less what the larger one holds outside its lists."""
+    least = F.ceil(larger * percent / 100)
+    common = F.ceil((smaller + larger) * percent / (100 + percent))
+    return common - least + F.greatest(F.lit(1), F.floor(least / 12))
+
+
 def _reachable(lists: DataFrame, percent: int) -> DataFrame:
     """``lists`` without the sets that are in too few of them to have a link,
-    with ``strong``: whether the set can be the smaller one of a link.
+    with ``n_lists``, how many each set is in, and ``strong``: whether the set
+    can be the smaller one of a link.
 
-    The smaller of two linked sets shares more of its shingles than the larger
-    one, and so more of the lists it is in.
+    The fewer lists two linked sets share, the more their sizes differ. So the
+    smaller one is in as many as it shares with the largest set that it can
+    link to, or one less where sizes are rounded.
     """
     n = F.col("n")
-    least = F.ceil(n * percent / 100)
-    any_link = F.greatest(F.lit(1), F.floor(least / 12))
-    as_smaller = F.ceil(2 * n * percent / (100 + percent)) - least + any_link
+    any_link = F.greatest(F.lit(1), F.floor(F.ceil(n * percent / 100) / 12))
+    as_smaller = F.greatest(any_link, _lists_of_link(n, F.floor(n * 100 / percent), percent) - 1)
     light = n <= boundary(percent)
-    counts = lists.groupBy("set_id").agg(F.count("*").alias("lists"), F.first("n").alias("n"))
-    counts = counts.where(light | (F.col("lists") >= any_link)).select(
-        "set_id", (light | (F.col("lists") >= as_smaller)).alias("strong")
+    counts = lists.groupBy("set_id").agg(F.count("*").alias("n_lists"), F.first("n").alias("n"))
+    counts = counts.where(light | (F.col("n_lists") >= any_link)).select(
+        "set_id", "n_lists", (light | (F.col("n_lists") >= as_smaller)).alias("strong")
     )
     in_list = Window.partitionBy("key")
     return (
@@ -323,7 +332,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = scratch.keep(_verified(_candidates(to_hub, percent), sets, percent), "links")
     found = components(links).withColumnRenamed("node", "set_id")
     members = (
-        lists.drop("component", "strong")
+        lists.drop("component", "n_lists", "strong")
         .join(found, "set_id", "left")
         .withColumn("component", F.coalesce("component", "set_id"))
     )
@@ -337,10 +346,14 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     later = (F.col("other.n") > F.col("one.n")) | (
         (F.col("other.n") == F.col("one.n")) & (~F.col("other.strong") | (F.col("other.set_id") > F.col("one.set_id")))
     )
+    enough = (F.col("one.n") <= boundary(percent)) | (
+        F.least("one.n_lists", "other.n_lists") >= _lists_of_link(F.col("one.n"), F.col("other.n"), percent)
+    )
     apart = (
         one.join(other, F.col("one.key") == F.col("other.key"))
         .where(
             later
+            & enough
             & (F.col("one.component") != F.col("other.component"))
             & (F.col("one.n") * 100 >= F.col("other.n") * percent)
         )
