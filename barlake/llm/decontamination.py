@@ -1,10 +1,10 @@
 """Finds benchmark items inside documents.
 
-Windows of a document as long as an item are fingerprinted with SimHash.
-Fingerprints are indexed by blocks of bits: two that differ in at most
-``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks, so the block join finds
-all within the radius. Candidates are then compared exactly, by the weighted
-Jaccard similarity of their shingles. Only native column functions are used.
+Windows of a document as long as an item are joined with the items by a few of
+their shingles, the first ones in the order of their hashes: so many that each
+similar pair has one in common. Candidates are then compared exactly, by the
+weighted Jaccard similarity of their shingles. Only native column functions are
+used.
 """
 
 from __future__ import annotations
@@ -17,9 +17,6 @@ from barlake.llm.words import bind, run_hashes, words
 #: Words in a shingle, and the similarity from which a window matches an item.
 SHINGLE, SIMILARITY = 5, 0.75
 
-#: Bits in which the fingerprints of a match may differ.
-RADIUS = 11
-
 #: Bits of the filter through which the shingles of documents pass before they
 #: are joined with those of items. Its size, 64 KiB, is the same for any input.
 FILTER_BITS = 1 << 19
@@ -28,34 +25,6 @@ FILTER_BITS = 1 << 19
 BROADCAST_SHINGLES = 500_000
 
 
-def fingerprint(hashes: Column) -> Column:
-    """64-bit SimHash of an array of word hashes: each bit as in most of them."""
-
-    def ones(bit: Column) -> Column:
-        return F.aggregate(hashes, F.lit(0), lambda n, h: n + F.getbit(h, bit))
-
-    # the sign bit comes first, as -1, so that doubling never overflows
-    start = F.when(2 * ones(F.lit(63)) > F.size(hashes), F.lit(-1).cast("long")).otherwise(F.lit(0).cast("long"))
-    return F.aggregate(
-        F.sequence(F.lit(62), F.lit(0), F.lit(-1)),
-        start,
-        lambda value, bit: value * 2 + F.when(2 * ones(bit) > F.size(hashes), 1).otherwise(0),
-    )
-
-
-def blocks(value: Column, radius: int = RADIUS) -> Column:
-    """(number, bits) of the ``radius + 1`` blocks of a fingerprint."""
-    edges = [64 * i // (radius + 1) for i in range(radius + 2)]
-    parts = [
-        F.struct(
-            F.lit(i).alias("block"),
-            F.shiftrightunsigned(value, low).bitwiseAND(F.lit((1 << (high - low)) - 1)).alias("bits"),
-        )
-        for i, (low, high) in enumerate(zip(edges, edges[1:]))
-    ]
-    return F.array(*parts)
-
-
 def shingles(hashes: Column) -> Column:
     """Hashes of the five-word shingles of an array of word hashes; fewer words
     are one shingle."""
@@ -78,6 +47,16 @@ def weighted_jaccard(a: Column, b: Column) -> Column:
     return both
 
 
+def telling_shingles(hashes: Column, similarity: float) -> Column:
+    """The different ones among the first shingles, by hash, of an array of word
+    hashes. Two arrays of equal size that are similar have one in common: more
+    are taken than either can have apart from the other."""
+    differ = (1 - similarity) / (1 + similarity)
+    # the small addition keeps rounding from taking one too few
+    first = lambda s: F.slice(F.array_sort(s), 1, F.floor(F.size(s) * differ + 1e-6).cast("int") + 1)
+    return F.array_distinct(bind(shingles(hashes), first))
+
+
 def _word_hashes(text: str) -> Column:
     """Hashes of the lower-case words of a column."""
     return F.transform(words(F.lower(text)), lambda w: F.xxhash64(w))
@@ -186,7 +165,7 @@ def _candidate_windows(docs: DataFrame, items: DataFrame, similarity: float) ->
     )
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, similarity: float = SIMILARITY) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``doc_id``, ``item_id``, ``start_word`` and ``similarity`` for each item
     (``item_id``, ``text``) that a document (``doc_id``, ``text``) contains, at
     its most similar place, the first one in a tie.
@@ -201,13 +180,10 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, radius: int = RADIUS, si
         .distinct()
     )
     windows = _candidate_windows(docs.where(F.col("text").isNotNull()), items, similarity)
-    seen = windows.withColumn("print", fingerprint(F.col("window")))
-    known = items.withColumn("item_print", fingerprint(F.col("item")))
-    left = seen.withColumn("b", F.explode(blocks(F.col("print"), radius))).select("*", "b.block", "b.bits").drop("b")
-    right = known.withColumn("b", F.explode(blocks(F.col("item_print"), radius))).select("*", "b.block", "b.bits").drop("b")
+    left = windows.withColumn("shared", F.explode(telling_shingles(F.col("window"), similarity)))
+    right = items.withColumn("shared", F.explode(telling_shingles(F.col("item"), similarity)))
     near = (
-        left.join(right, ["size", "block", "bits"])
-        .where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+        left.join(right, ["size", "shared"])
         .groupBy("doc_id", "start", "item_id", F.xxhash64("window"), F.xxhash64("item"))
         .agg(F.first("window").alias("window"), F.first("item").alias("item"))
     )
