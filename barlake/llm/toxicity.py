@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,11 @@ CONTEXT = 6
 #: Terms of at least this length may differ from a word by one edit.
 FUZZY_LENGTH = 5
 
-#: Labelled documents that are learned from, at most, and learned terms.
-LABELLED_DOCUMENTS, LEARNED_TERMS = 20_000, 500
+#: Labelled documents that are learned from, at most.
+LABELLED_DOCUMENTS = 20_000
+
+#: Share of the documents with a learned term that are toxic, at least.
+TOXIC_SHARE = 0.9
 
 FEATURES = ("exact", "misspelt", "quoted", "addressed", "different", "density")
 
@@ -167,14 +171,29 @@ def with_evidence(docs: DataFrame, terms: tuple[str, ...]) -> DataFrame:
 
 def learned_terms(labelled: DataFrame) -> tuple[str, ...]:
     """Words that mark toxic documents of ``labelled`` (``text``, ``toxic``):
-    in at least 20 of them and in almost no other."""
+    almost all documents with the word are toxic, and more of them than chance
+    explains. The likelihood ratio that a word must reach grows with the number
+    of different words, so that less than one is expected to reach it by chance,
+    however many documents there are."""
     found = labelled.select(
         F.col("toxic").cast("int").alias("toxic"),
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}{4,}"), F.lit(0)))).alias("word"),
     )
-    counts = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all"))
-    telling = counts.where((F.col("toxic") >= 20) & (F.col("toxic") >= 0.95 * F.col("all")))
-    return tuple(sorted(row.word for row in telling.orderBy(F.desc("toxic"), "word").limit(LEARNED_TERMS).collect()))
+    counts = found.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.count("*").alias("all")).persist()
+    try:
+        total, toxic = labelled.agg(F.count("*"), F.sum(F.col("toxic").cast("int"))).first()
+        n_words = counts.count()
+        if not n_words or not 0 < (toxic or 0) < total:
+            return ()
+        ratio = F.lit(0.0)
+        for with_word, share in ((F.col("toxic"), toxic / total), (F.col("all") - F.col("toxic"), 1 - toxic / total)):
+            for seen, size in ((with_word, F.col("all")), (share * total - with_word, total - F.col("all"))):
+                ratio += F.when(seen > 0.5, 2 * seen * F.log(seen / (size * share))).otherwise(0.0)
+        marks = F.col("toxic") >= F.greatest(F.lit(TOXIC_SHARE), F.lit(toxic / total)) * F.col("all")
+        telling = counts.where(marks & (ratio > 2 * log(n_words)))
+        return tuple(sorted(row.word for row in telling.select("word").collect()))
+    finally:
+        counts.unpersist()
 
 
 def train(docs: DataFrame, labels: DataFrame) -> tuple[tuple[str, ...], list[float]]:
