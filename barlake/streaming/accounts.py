@@ -14,35 +14,48 @@ LOOKBACK_S = 600
 
 
 def asof_price(polls: DataFrame, ticks: DataFrame, at: str = "polled_at", lookback_s: int = LOOKBACK_S) -> DataFrame:
-    """Price of the last tick at or before each poll, within ``lookback_s``.
+    """``last_price``, of the last tick at or before each poll, and
+    ``benchmark_price``, the same unless it is older than ``lookback_s``.
 
     A range lookup done as an equi-join: ticks are keyed by a bucket of
     ``lookback_s`` seconds and each poll looks in its own bucket and the one
-    before, so a poll meets only the ticks of about two lookback spans.
+    before, so a poll meets only the ticks of about two lookback spans. Older
+    prices come from the last tick of each bucket, carried into later ones.
     """
     def bucket(c: Column) -> Column:
         return F.floor(F.unix_seconds(c) / lookback_s)
 
     t = ticks.select(F.col("ts").alias("tick_ts"), "tick_id", "price", bucket(F.col("ts")).alias("bucket"))
-    p = polls.select("*", F.explode(F.array(bucket(F.col(at)), bucket(F.col(at)) - 1)).alias("bucket"))
+    closes = t.groupBy("bucket").agg(F.max_by("price", F.struct("tick_ts", "tick_id")).alias("close"))
+    # one row a bucket, so the calendar bounds what is ordered in one task
+    earlier = Window.orderBy("own").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        polls.select(bucket(F.col(at)).alias("own")).distinct()
+        .join(closes.withColumnRenamed("bucket", "own"), "own", "full")
+        .select("own", F.last("close", ignorenulls=True).over(earlier).alias("carried"))
+    )
+    p = polls.withColumn("own", bucket(F.col(at))).join(carried, "own", "left").drop("own")
+    p = p.select("*", F.explode(F.array(bucket(F.col(at)), bucket(F.col(at)) - 1)).alias("bucket"))
     within = (F.col("tick_ts") <= F.col(at)) & (
         F.unix_micros("tick_ts") >= F.unix_micros(at) - lookback_s * 1_000_000
     )
     matched = p.join(t, "bucket", "left").withColumn("__hit", within)
     latest = F.max_by(F.when(F.col("__hit"), F.col("price")), F.when(F.col("__hit"), F.struct("tick_ts", "tick_id")))
     keys = [c for c in polls.columns]
-    return matched.groupBy(*keys).agg(latest.alias("benchmark_price"))
+    priced = matched.groupBy(*keys, "carried").agg(latest.alias("benchmark_price"))
+    return priced.withColumn("last_price", F.coalesce("benchmark_price", "carried")).drop("carried")
 
 
 def account_curve(polls: DataFrame, benchmark_ticks: DataFrame, opening: float = OPENING) -> DataFrame:
     """Balance per poll, the account's first balance, and a fixed benchmark
-    position: ``trunc(opening / price at the first poll)`` units valued at
-    the price at each poll (NULL without a tick in the lookback)."""
+    position: ``trunc(opening / price at the first poll)`` units, however old
+    that price is, valued at the price at each poll (NULL without a tick in the
+    lookback)."""
     priced = asof_price(polls.select("account_id", "polled_at", "balance"), benchmark_ticks)
     w = series_window(["account_id"], "polled_at").rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    first_price = F.first("benchmark_price").over(w)
+    first_price = F.first("last_price").over(w)
     units = F.floor(F.lit(opening) / first_price)
     return priced.select(
         "account_id",
@@ -62,16 +75,16 @@ def _curve_batch(ticks: DataFrame, root: str, opening: float):
         spark = batch.sparkSession
         priced = asof_price(batch.select("account_id", "polled_at", "balance"), ticks)
         firsts = priced.groupBy("account_id").agg(
-            F.min_by(F.struct("polled_at", "balance", "benchmark_price"), "polled_at").alias("f")
-        ).select("account_id", "f.polled_at", "f.balance", "f.benchmark_price")
+            F.min_by(F.struct("polled_at", "balance", "last_price"), "polled_at").alias("f")
+        ).select("account_id", "f.polled_at", "f.balance", "f.last_price")
         firsts.write.mode("overwrite").parquet(f"{root}/openings/batch={batch_id}")
         openings = (
             spark.read.parquet(f"{root}/openings")
             .filter(F.col("batch") <= batch_id)
             .groupBy("account_id")
-            .agg(F.min_by(F.struct("balance", "benchmark_price"), "polled_at").alias("o"))
+            .agg(F.min_by(F.struct("balance", "last_price"), "polled_at").alias("o"))
         )
-        units = F.floor(F.lit(opening) / F.col("o.benchmark_price"))
+        units = F.floor(F.lit(opening) / F.col("o.last_price"))
         curve = priced.join(openings, "account_id").select(
             "account_id", "polled_at", "balance", F.col("o.balance").alias("beginning_balance"),
             (units * F.col("benchmark_price")).alias("benchmark"),
