@@ -22,9 +22,12 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-#: Encoded words that a worker keeps before it starts afresh, and the longest
-#: word in bytes that is kept and merged by scanning.
-KEPT_WORDS, SCANNED_BYTES = 400_000, 200
+#: Bytes of encoded words that a worker keeps before it starts afresh, and the
+#: longest word in bytes that is kept and merged by scanning.
+KEPT_BYTES, SCANNED_BYTES = 48_000_000, 200
+
+#: What Python needs for a kept word besides its bytes and ids.
+_ENTRY_BYTES = 150
 
 #: Endings that the split rule cuts off after an apostrophe.
 CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
@@ -94,15 +97,18 @@ class Words(dict):
 
     def __init__(self, byte_ids: list[int], merges: dict[int, int]):
         super().__init__()
-        self.byte_ids, self.merges = byte_ids, merges
+        self.byte_ids, self.merges, self.kept = byte_ids, merges, 0
 
     def __missing__(self, word: bytes) -> bytes:
         parts = [self.byte_ids[b] for b in word]
         if len(parts) > SCANNED_BYTES:
             return np.array(self.merge_long(parts), np.int32).tobytes()
-        if len(self) >= KEPT_WORDS:
+        ids = np.array(self.merge(parts), np.int32).tobytes()
+        if self.kept > KEPT_BYTES:
             self.clear()
-        ids = self[word] = np.array(self.merge(parts), np.int32).tobytes()
+            self.kept = 0
+        self[word] = ids
+        self.kept += len(word) + len(ids) + _ENTRY_BYTES
         return ids
 
     def merge(self, parts: list[int]) -> list[int]:
@@ -164,8 +170,10 @@ class Vocabulary:
         longest = sorted(self.special, key=len, reverse=True)
         self.split = re.compile("(" + "|".join(map(re.escape, longest)) + ")") if longest else None
 
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and how many each text has."""
+    def parts(self, texts: list[str]) -> tuple[list[str], list[int], list[tuple[int, str]]]:
+        """``texts`` cut at special tokens: the parts (empty where a special
+        token stood), the text that each is from, and the special tokens by
+        place."""
         pieces, owner, special = [], [], []
         for i, text in enumerate(texts):
             parts = self.split.split(text) if self.split and any(s in text for s in self.special) else [text]
@@ -173,7 +181,32 @@ class Vocabulary:
                 pieces.append("" if k % 2 else part)
                 owner.append(i)
                 if k % 2:
-                    special.append((len(pieces) - 1, self.special[part]))
+                    special.append((len(pieces) - 1, part))
+        return pieces, owner, special
+
+    def cut(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """All words of ``texts``, special tokens among them, in the order of
+        the texts, and how many each text has."""
+        pieces, owner, special = self.parts(texts)
+        words, n_words = split_words(pieces)
+        counts = np.bincount(owner, n_words, len(texts)).astype(np.int64)
+        if special:
+            at = np.concatenate(([0], np.cumsum(n_words)))[[place for place, _ in special]]
+            order = np.insert(np.arange(len(words)), at, len(words) + np.arange(len(special)))
+            words = pa.concat_arrays([words, pa.array([s.encode() for _, s in special], pa.large_binary())]).take(pa.array(order))
+            counts += np.bincount([owner[place] for place, _ in special], minlength=len(texts))
+        return words, counts
+
+    def pieces(self, word: bytes) -> int:
+        """How many tokens a word has; a special token is one."""
+        if word.decode("utf-8", "replace") in self.special:
+            return 1
+        parts = [self.words.byte_ids[b] for b in word]
+        return len(self.words.merge(parts) if len(parts) <= SCANNED_BYTES else self.words.merge_long(parts))
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and how many each text has."""
+        pieces, owner, special = self.parts(texts)
         words, n_words = split_words(pieces)
         coded = words.dictionary_encode()
         known = [self.words[w] for w in coded.dictionary.to_pylist()]
@@ -186,7 +219,7 @@ class Vocabulary:
         at = np.concatenate(([0], ends))[np.concatenate(([0], np.cumsum(n_words)))]
         counts = np.diff(at)
         if special:
-            out = np.insert(out, [at[p] for p, _ in special], [i for _, i in special])
+            out = np.insert(out, [at[p] for p, _ in special], [self.special[token] for _, token in special])
             counts[[p for p, _ in special]] = 1
         return out, np.bincount(owner, counts, len(texts)).astype(np.int64)
 
@@ -204,7 +237,7 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def portions(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[str]]:
+def portions(texts: pa.Array, size: int = 500_000) -> Iterator[list[str]]:
     """``texts`` in lists of about ``size`` characters, to bound memory."""
     part, length = [], 0
     for text in texts:
@@ -217,19 +250,34 @@ def portions(texts: pa.Array, size: int = 2_000_000) -> Iterator[list[str]]:
         yield part
 
 
+def encode_texts(texts: pa.Array, source: str) -> pa.ListArray:
+    """The token ids of each text."""
+    model, found = vocabulary(source), [(np.empty(0, np.int32), np.zeros(1, np.int64))]
+    for part in portions(texts):
+        found.append(model.encode(part))
+    ends = np.cumsum(np.concatenate([n for _, n in found]), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids for ids, _ in found])))
+
+
+def decode_ids(lists: pa.ListArray, source: str) -> pa.Array:
+    """The text that each list of token ids spells."""
+    pieces = vocabulary(source).spelling.take(lists.flatten())
+    ends = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
+    _, at, data = pieces.buffers()
+    at = np.frombuffer(at, np.int64)[pieces.offset : pieces.offset + len(pieces) + 1][ends.astype(np.int64)]
+    data = memoryview(data) if data is not None else b""
+    return pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())
+
+
 def encode(text: Column, source: str) -> Column:
     """Token ids (array of int) of each whole text; NULL and the empty text
     have none. Special tokens that a text spells out become their own ids."""
 
     @F.arrow_udf("array<int>")
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        model, found = vocabulary(source), [(np.empty(0, np.int32), np.zeros(1, np.int64))]
-        for part in portions(texts):
-            found.append(model.encode(part))
-        ends = np.cumsum(np.concatenate([n for _, n in found]), dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([ids for ids, _ in found])))
+    def encoded(texts: pa.Array) -> pa.Array:
+        return encode_texts(texts, source)
 
-    return encode_texts(F.coalesce(text, F.lit("")))
+    return encoded(F.coalesce(text, F.lit("")))
 
 
 def decode(ids: Column, source: str) -> Column:
@@ -237,12 +285,19 @@ def decode(ids: Column, source: str) -> Column:
     valid UTF-8, as in a cut sequence of ids, become replacement characters."""
 
     @F.arrow_udf("string")
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        pieces = vocabulary(source).spelling.take(lists.flatten())
-        ends = np.concatenate(([0], np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
-        _, at, data = pieces.buffers()
-        at = np.frombuffer(at, np.int64)[pieces.offset : pieces.offset + len(pieces) + 1][ends.astype(np.int64)]
-        data = memoryview(data) if data is not None else b""
-        return pa.array([bytes(data[a:b]).decode("utf-8", "replace") for a, b in zip(at, at[1:])], pa.string())
-
-    return decode_ids(F.coalesce(ids, F.array().cast("array<int>")))
+    def decoded(lists: pa.Array) -> pa.Array:
+        return decode_ids(lists, source)
+
+    return decoded(F.coalesce(ids, F.array().cast("array<int>")))
+
+
+def round_trip(text: Column, source: str) -> Column:
+    """``ids`` as by ``encode`` and the ``text`` that ``decode`` makes of them,
+    in one pass: one worker a core, with one vocabulary, does both."""
+
+    @F.arrow_udf("struct<ids: array<int>, text: string>")
+    def coded(texts: pa.Array) -> pa.Array:
+        ids = encode_texts(texts, source)
+        return pa.StructArray.from_arrays([ids, decode_ids(ids, source)], ["ids", "text"])
+
+    return coded(F.coalesce(text, F.lit("")))

@@ -22,14 +22,20 @@ from barlake.llm import (
     jaccard_join,
     language_id,
     licences,
+    phrases,
     quality,
     repeats,
+    token_counts,
     toxicity,
     web_archive,
 )
 from barlake.session import checkpoint_root, cut_lineage
 
 
+#: Tokens that a training sequence takes.
+TRAINED_TOKENS = 512
+
+
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -57,16 +63,28 @@ def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = N
     by default the 50k one in the folder that TOKENIZER_DIR names."""
     source = bpe.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     docs = _table(spark, folder, "documents")
-    encoded = docs.select("doc_id", bpe.encode(F.col("text"), source).alias("ids"))
-    decoded = encoded.withColumn("decoded", bpe.decode(F.col("ids"), source))
-    return decoded.select(
+    return docs.select("doc_id", bpe.round_trip(F.col("text"), source).alias("coded")).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
-        F.sha2(F.col("decoded"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("coded.ids", ","), 256).alias("ids_sha256"),
+        F.sha2(F.col("coded.text"), 256).alias("decoded_sha256"),
     )
 
 
+def document_token_counts(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Size and token count of each document, and whether it is over the length
+    of a training sequence (``TRAINED_TOKENS``). ``vocabulary`` as for
+    ``document_tokens``."""
+    source = bpe.read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    counts = token_counts.token_counts(_table(spark, folder, "documents"), source)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TRAINED_TOKENS)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language."""
+    return phrases.collocations(_table(spark, folder, "documents").select("lang", "text"))
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Base rules and verdict for each document; the labelled good documents
     are the trusted target."""
