@@ -54,14 +54,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     source = bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    coded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "token_ids", bpe.encode(F.col("text"), source)
-    )
+    coded = docs.select("doc_id", "text", bpe.round_trip(F.col("text"), source).alias("coded"))
     return coded.select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (bpe.decode(F.col("token_ids"), source) == F.col("text")).alias("decodes"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.col("coded.ids").alias("token_ids"),
+        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("decodes"),
     )
 
 
