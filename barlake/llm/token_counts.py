@@ -3,8 +3,8 @@
 Texts are made of few different short words (pre-tokens), so each different one
 is encoded once for the whole corpus and its number of pieces is joined to the
 word frequencies of every document. The commonest words, which nearly every
-document has, are joined from a broadcast table of bounded size, where the
-frequencies are; only the rare rest is shuffled.
+document has, are looked up in a broadcast table of bounded size where texts are
+split; only the frequencies of the rest are shuffled.
 """
 
 from __future__ import annotations
@@ -42,9 +42,12 @@ def word_uses(texts: DataFrame, source: str) -> DataFrame:
     return texts.select("text").mapInArrow(rows, "word binary, uses bigint").groupBy("word").agg(F.sum("uses").alias("uses"))
 
 
-def word_frequencies(texts: DataFrame, source: str) -> DataFrame:
-    """``doc_id``, ``copy``, ``word`` and ``n``: how often each row's text has
-    each of its different words. A NULL word carries the text's bytes instead."""
+def token_parts(texts: DataFrame, source: str, common: dict[bytes, int]) -> DataFrame:
+    """What each row's text is made of, by ``doc_id`` and ``copy``: a row with
+    its ``n_bytes`` and the tokens ``n`` of its common words, and a row for each
+    other word with how often it occurs. ``key`` is the word behind a ``w``, or
+    something of the text's own, so that texts spread like words."""
+    known = texts.sparkSession.sparkContext.broadcast(common)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,24 +55,30 @@ def word_frequencies(texts: DataFrame, source: str) -> DataFrame:
             for part in portions(batch.column("text")):
                 words, n_words = vocabulary(source).cut(part)
                 coded = words.dictionary_encode()
-                n = len(coded.dictionary) + 1  # place 0 stands for the text itself
-                owner = np.repeat(np.arange(len(part)), n_words)
-                pair, count = np.unique(owner * n + coded.indices.to_numpy() + 1, return_counts=True)
-                pair = np.concatenate((np.arange(len(part)) * n, pair))
-                sizes = [len(text.encode()) for text in part]
-                dictionary = pa.concat_arrays([pa.nulls(1, pa.binary()), coded.dictionary.cast(pa.binary())])
-                row = pa.array(pair // n + at)
-                yield _batch(
-                    {
-                        "doc_id": batch.column("doc_id").take(row),
-                        "copy": batch.column("copy").take(row),
-                        "word": dictionary.take(pa.array(pair % n)),
-                        "n": pa.array(np.concatenate((sizes, count)).astype(np.int64)),
-                    }
-                )
+                spelled = coded.dictionary.to_pylist()
+                pieces = np.array([known.value.get(word, 0) for word in spelled], np.int64)
+                used = coded.indices.to_numpy()
+                so_far = np.concatenate(([0], np.cumsum(pieces[used])))
+                tokens = np.diff(so_far[np.concatenate(([0], np.cumsum(n_words)))])
+                rare = pieces[used] == 0
+                owner = np.repeat(np.arange(len(part)), n_words)[rare]
+                pair, times = np.unique(owner * len(spelled) + used[rare], return_counts=True)
+                row = np.concatenate((np.arange(len(part)), pair // max(1, len(spelled)))) + at
+                keys = pa.array([b"w" + word for word in spelled], pa.binary()).take(pa.array(pair % max(1, len(spelled))))
+                sizes = pa.array([len(text.encode()) for text in part], pa.int64())
+                columns = {
+                    "doc_id": batch.column("doc_id").take(pa.array(row)),
+                    "copy": batch.column("copy").take(pa.array(row)),
+                    "key": pa.concat_arrays([batch.column("own").slice(at, len(part)), keys]),
+                    "n": pa.array(np.concatenate((tokens, times)).astype(np.int64)),
+                    "n_bytes": pa.concat_arrays([sizes, pa.nulls(len(pair), pa.int64())]),
+                }
+                yield _batch(columns)
                 at += len(part)
 
-    return texts.select("doc_id", "copy", "text").mapInArrow(rows, "doc_id bigint, copy bigint, word binary, n bigint")
+    schema = "doc_id bigint, copy bigint, key binary, n bigint, n_bytes bigint"
+    own = F.xxhash64("doc_id", "copy").cast("string").cast("binary")
+    return texts.select("doc_id", "copy", "text", own.alias("own")).mapInArrow(rows, schema)
 
 
 def pieces(word: Column, source: str) -> Column:
@@ -94,31 +103,22 @@ def token_counts(docs: DataFrame, source: str) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "token-counts")
     known = word_uses(docs, source).withColumn("pieces", pieces(F.col("word"), source))
     known = scratch.keep(known, "words")
-    common = (
-        known.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS)
-    )
+    common = known.where(F.octet_length("word") <= COMMON_BYTES).orderBy(F.desc("uses"), "word").limit(COMMON_WORDS)
+    common = common.select("word", "pieces").toArrow()
+    common = dict(zip(common.column("word").to_pylist(), common.column("pieces").to_pylist()))
     # rows that are equal in one partition share a copy number; they are told apart by counting
     copy = F.xxhash64(F.spark_partition_id(), "text")
-    counted = word_frequencies(docs.select("doc_id", "text", copy.alias("copy")), source).join(
-        F.broadcast(common.select("word", "pieces")), "word", "left"
-    )
-    document = ["doc_id", "copy"]
-    is_text, is_known = F.col("word").isNull(), F.col("pieces").isNotNull()
-    # one row for each document, and one for each of its words that is not common
-    parts = counted.groupBy(*document, F.when(~is_known, F.col("word")).alias("word")).agg(
-        F.coalesce(F.sum(F.when(is_known, F.col("n") * F.col("pieces"))), F.lit(0)).alias("n_tokens"),
-        F.sum(F.when(~is_text & ~is_known, F.col("n"))).alias("n"),
-        F.count(F.when(is_text, 1)).alias("copies"),
-        F.max(F.when(is_text, F.col("n"))).alias("n_bytes"),
-    )
-    # documents have no word to join on: each takes a key of its own, so that they spread
-    own = F.concat(F.lit(b"d"), F.xxhash64(*document).cast("string").cast("binary"))
+    parts = token_parts(docs.select("doc_id", "text", copy.alias("copy")), source, common)
     rest = known.select(F.concat(F.lit(b"w"), "word").alias("key"), "pieces")
-    joined = parts.withColumn("key", F.when(is_text, own).otherwise(F.concat(F.lit(b"w"), "word"))).join(rest, "key", "left")
-    totals = joined.groupBy(*document).agg(
-        F.sum(F.col("n_tokens") + F.coalesce(F.col("n") * F.col("pieces"), F.lit(0))).alias("n_tokens"),
-        F.max("n_bytes").alias("n_bytes"),
-        F.sum("copies").alias("copies"),
+    is_text = F.col("n_bytes").isNotNull()
+    totals = (
+        parts.join(rest, "key", "left")
+        .groupBy("doc_id", "copy")
+        .agg(
+            F.sum(F.when(is_text, F.col("n")).otherwise(F.col("n") * F.col("pieces"))).alias("n_tokens"),
+            F.max("n_bytes").alias("n_bytes"),
+            F.count("n_bytes").alias("copies"),
+        )
     )
     each = F.explode(F.sequence(F.lit(1), F.col("copies")))
     totals = totals.select("doc_id", "n_bytes", F.expr("n_tokens div copies").alias("n_tokens"), each.alias("_")).drop("_")
