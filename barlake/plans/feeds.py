@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barlake.operators import ledger as ledger_ops
-from barlake.operators.resample import resample_ohlcv
+from barlake.operators import trades
+from barlake.operators.resample import ohlcv_aggregates, resample_ohlcv
 from barlake.sources import bars as bars_src
 from barlake.sources import fills as fills_src
 from barlake.sources import payloads, ticks
@@ -47,6 +48,18 @@ def tick_bars_1d(spark: SparkSession, base: str) -> DataFrame:
     return _tick_bars(spark, base, "1 day")
 
 
+#: Where the trading day of ``local_day_bars`` begins and ends at midnight.
+EXCHANGE_ZONE = "America/New_York"
+
+
+def local_day_bars(spark: SparkSession, base: str, zone: str = EXCHANGE_ZONE) -> DataFrame:
+    """Daily bars by the calendar date that the exchange's clock showed at each
+    tick, whatever time zone the session has."""
+    local = F.unix_micros(F.from_utc_timestamp("ts", zone))
+    dated = clean_ticks(spark, base).withColumn("trading_date", F.date_from_unix_date(F.floor(local / 86_400_000_000).cast("int")))
+    return dated.groupBy("symbol", "trading_date").agg(*ohlcv_aggregates())
+
+
 def candles(spark: SparkSession, base: str) -> DataFrame:
     """Typed one-minute candles from the stored pages (not written)."""
     return payloads.parse_candles(read_table(spark, base, "candle_payloads"))
@@ -82,6 +95,11 @@ def fills_ledger(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def closed_trades(spark: SparkSession, base: str) -> DataFrame:
+    """Trades of each account that were opened and closed, with their profit."""
+    return trades.closed_trades(clean_fills(spark, base))
+
+
 def mark_to_market(spark: SparkSession, base: str) -> DataFrame:
     book = ledger_ops.ledger(clean_fills(spark, base))
     bars = bars_src.clean_daily_bars(spark, base)

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barlake.functions.columns import running, series_window
+from barlake.functions.columns import positive, running, series_window
 from barlake.functions.joins import checked_broadcast
 from barlake.operators import indicators as ind
 from barlake.operators import reports, returns
@@ -143,6 +143,15 @@ def log_returns(spark: SparkSession, base: str) -> DataFrame:
     return returns.log_return(deduped_bars(spark, base)).select("symbol", "ts", "log_ret")
 
 
+def adjusted_close_returns(spark: SparkSession, base: str) -> DataFrame:
+    """Daily return of the adjusted close, which counts dividends. A missing or
+    unusable price is that of the row before."""
+    w = series_window(SYMBOL)
+    usable = F.when(positive("adj_close"), F.col("adj_close"))
+    priced = deduped_bars(spark, base).withColumn("price", F.last(usable, ignorenulls=True).over(running(w)))
+    return priced.select("symbol", "ts", "price", (F.col("price") / F.lag("price").over(w) - F.lit(1.0)).alias("ret"))
+
+
 def sma_5_21(spark: SparkSession, base: str) -> DataFrame:
     df = ind.sma(series_bars(spark, base), "close", 5, "sma_5")
     return ind.sma(df, "close", 21, "sma_21").select("symbol", "ts", "close", "sma_5", "sma_21")
@@ -193,6 +202,13 @@ def sma_position_5_21(spark: SparkSession, base: str) -> DataFrame:
     return sma_position_frame(spark, base).select("symbol", "ts", "position")
 
 
+def signal_points(spark: SparkSession, base: str) -> DataFrame:
+    """Where a chart marks the crossover: side and close of every bar that the
+    strategy is long or short on."""
+    side = F.when(F.col("position") == 1, F.lit("buy")).otherwise(F.lit("sell"))
+    return sma_position_frame(spark, base).select("symbol", "ts", side.alias("side"), F.col("close").alias("price"))
+
+
 def ema_regime_signal(spark: SparkSession, base: str) -> DataFrame:
     df = ind.emas(series_bars(spark, base), {"ema_5": ("close", 5), "ema_21": ("close", 21)}, hide_warmup=True)
     return df.select("symbol", "ts", sig.regime_signal(F.col("ema_5"), F.col("ema_21")).alias("signal"))
@@ -283,11 +299,16 @@ def sortino_ratio(spark: SparkSession, base: str) -> DataFrame:
 
 
 def beta_alpha_treynor(spark: SparkSession, base: str) -> DataFrame:
-    stock = returns.log_return(deduped_bars(spark, base)).select("symbol", "ts", F.col("log_ret").alias("stock"))
-    idx = index_closes(spark, base)
-    w = series_window(["index_code"], "ts")
-    idx = idx.withColumn("index", F.log(F.col("index_close") / F.lag("index_close").over(w)))
-    paired = stock.join(checked_broadcast(idx.select("ts", "index")), "ts", "inner")
+    """Both returns run from one date that the stock and the index share to the
+    next, so that each pair spans the same days."""
+    idx = index_closes(spark, base).filter(positive("index_close")).select("ts", "index_close")
+    paired = series_bars(spark, base).select("symbol", "ts", "close").join(checked_broadcast(idx), "ts")
+    w = series_window(SYMBOL)
+    paired = paired.select(
+        "symbol",
+        F.log(F.col("close") / F.lag("close").over(w)).alias("stock"),
+        F.log(F.col("index_close") / F.lag("index_close").over(w)).alias("index"),
+    )
     return reports.beta_alpha_treynor(paired)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import series_window
 from barlake.functions.joins import checked_broadcast
+from barlake.operators import frontier
 from barlake.operators import portfolio as pf
 from barlake.plans import market
 from barlake.sources import bars as bars_src
@@ -89,6 +90,14 @@ def sector_limited_weights(spark: SparkSession, base: str) -> DataFrame:
     return w.select(PORTFOLIO, "scenario", "symbol", "weight", "status")
 
 
+def efficient_frontier(spark: SparkSession, base: str) -> DataFrame:
+    """The least volatility at 20 levels of return per portfolio. The weights
+    behind each point are written as a table."""
+    m = Moments(spark, base)
+    weights = write_table(frontier.frontier_weights(m.mu(), m.cov()), "frontier_weights")
+    return weights.select(PORTFOLIO, "point", "exp_return", "exp_vol").distinct()
+
+
 def clean_weights(spark: SparkSession, base: str) -> DataFrame:
     members = read_table(spark, base, "portfolio_members").filter(F.col("weight").isNotNull())
     return pf.clean_weights(members.select(PORTFOLIO, "symbol", "weight").distinct())

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from barlake.functions import metrics as m
 from barlake.functions.columns import running, safe_div, series_window
 from barlake.functions.joins import checked_broadcast
+from barlake.operators import long_short
 from barlake.operators import signals as sig
 from barlake.operators import trading
 from barlake.plans import market
@@ -229,3 +230,19 @@ def long_short_backtest(spark: SparkSession, base: str, capital: float = 10_000.
                           F.sum("units").over(w).alias("units_held"))
     write_table(ledger, "long_short_ledger")
     return write_table(trading.close_out(fills, bars, capital), "long_short_result")
+
+
+def long_short_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Risk of the all-cash long/short accounts from their daily values, which
+    are written as a table."""
+    bars = market.series_bars(spark, base)
+    fills = trading.reversal_fills(trading.reversal_orders(bars, 50, 200))
+    values = write_table(long_short.account_values(fills, bars), "long_short_values")
+    return long_short.account_risk(values, bars)
+
+
+def long_short_sizing(spark: SparkSession, base: str) -> DataFrame:
+    """The long/short accounts with orders of a fixed size; fills are written."""
+    bars = market.series_bars(spark, base)
+    fills = write_table(long_short.fixed_size_fills(trading.reversal_orders(bars, 50, 200)), "long_short_fixed_fills")
+    return long_short.fixed_size_result(fills, bars)
