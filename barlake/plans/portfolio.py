@@ -22,13 +22,21 @@ CAPITAL = 1_000_000.0
 
 
 class Moments:
-    """Training and test inputs shared by the portfolio jobs."""
+    """Training and test inputs shared by the portfolio jobs.
 
-    def __init__(self, spark: SparkSession, base: str):
-        self.spark, self.base = spark, base
+    Jobs that use them in many steps have them ``stored``: the bars of members,
+    and the returns that covariances are made of, are then written once and read
+    back by every step."""
+
+    def __init__(self, spark: SparkSession, base: str, stored: bool = False):
+        self.spark, self.base, self.stored = spark, base, stored
         self.members = read_table(spark, base, "portfolio_members")
-        self.clean = bars_src.clean_daily_bars(spark, base)
-        deduped = bars_src.clustered_series(bars_src.read_daily_bars(spark, base))
+        raw = bars_src.read_daily_bars(spark, base)
+        if stored:
+            held = self.members.select("symbol").distinct()
+            raw = write_table(raw.join(held, "symbol", "left_semi").distinct(), "portfolio_bars")
+        self.clean = bars_src.validate_bars(raw)
+        deduped = bars_src.clustered_series(raw)
         with_bars = self.clean.select("symbol").distinct()
         self.universe = self.members.select(PORTFOLIO, "symbol").distinct().join(with_bars, "symbol", "left_semi")
         self.train_returns = pf.period_returns(deduped, pf.TRAIN)
@@ -42,7 +50,8 @@ class Moments:
         return mu.join(self.train_returns.filter(F.col("ret").isNotNull()), "symbol")
 
     def cov(self) -> DataFrame:
-        return pf.shrunk_covariance(self.member_returns())
+        returns = self.member_returns()
+        return pf.shrunk_covariance(write_table(returns, "portfolio_train_returns") if self.stored else returns)
 
     def weights(self) -> DataFrame:
         """Stated weights (1/N when a portfolio states none) over members
@@ -93,7 +102,7 @@ def sector_limited_weights(spark: SparkSession, base: str) -> DataFrame:
 def efficient_frontier(spark: SparkSession, base: str) -> DataFrame:
     """The least volatility at 20 levels of return per portfolio. The weights
     behind each point are written as a table."""
-    m = Moments(spark, base)
+    m = Moments(spark, base, stored=True)
     weights = write_table(frontier.frontier_weights(m.mu(), m.cov()), "frontier_weights")
     return weights.select(PORTFOLIO, "point", "exp_return", "exp_vol").distinct()
 
@@ -162,7 +171,7 @@ def portfolio_optimisation_job(spark: SparkSession, base: str) -> DataFrame:
     """Moments written once and reused by every scenario; sector-limited
     weights, cleaned; whole shares; and the out-of-sample report per
     portfolio, scenario and evaluation method. Each stage is a written table."""
-    m = Moments(spark, base)
+    m = Moments(spark, base, stored=True)
     mu = write_table(m.mu(), "portfolio_mu")
     cov = write_table(m.cov(), "portfolio_cov")
     raw = pf.optimal_weights(mu, cov, OPTIMISER_RF, m.sectors(), m.limits())
