@@ -50,7 +50,8 @@ class Rotation:
         self.priced = priced_members(spark, base)
         self.starts = trading.start_dates(self.priced)
         self.holdings = trading.initial_holdings(self.priced, self.starts, PER_MEMBER)
-        series = market.series_bars(spark, base)
+        held = members(spark, base).select("symbol").distinct()
+        series = bars_src.price_series(bars_src.read_daily_bars(spark, base).join(held, "symbol", "left_semi"))
         if signals == "defensive":
             self.signals = sig.defensive_signals(series)
         elif signals == "cash":
@@ -150,7 +151,8 @@ def comparison_series(spark: SparkSession, base: str) -> DataFrame:
     daily simple return ``r`` of each and the index's return ``ir`` beside
     it, plus the portfolio's starting ``capital``."""
     r = Rotation(spark, base)
-    strategy = r.values(r.fills()).select(PORTFOLIO, "ts", "value").withColumn("series", F.lit("strategy"))
+    strategy = r.values(write_table(r.fills(), "comparison_fills"))
+    strategy = write_table(strategy.select(PORTFOLIO, "ts", "value", F.lit("strategy").alias("series")), "comparison_strategy")
     passive = r.values(None).select(PORTFOLIO, "ts", "value").withColumn("series", F.lit("buy_hold"))
     capital = r.starts.select(PORTFOLIO, "start", (F.lit(PER_MEMBER) * F.col("members")).alias("capital"))
     idx = market.index_closes(spark, base).select("ts", "index_open", "index_close")
@@ -166,7 +168,8 @@ def comparison_series(spark: SparkSession, base: str) -> DataFrame:
         .withColumn("units", F.bround(F.col("capital") / first_open))
         .select(PORTFOLIO, "ts", (F.col("units") * F.col("index_close")).alias("value"), F.lit("index").alias("series"))
     )
-    series = strategy.unionByName(passive).unionByName(index_series)
+    # every figure and return below reads these values: they are worked out once
+    series = write_table(strategy.unionByName(passive).unionByName(index_series), "comparison_values")
     ws = series_window([PORTFOLIO, "series"])
     series = series.withColumn("r", F.col("value") / F.lag("value").over(ws) - F.lit(1.0))
     index_r = series.filter(F.col("series") == "index").select(PORTFOLIO, "ts", F.col("r").alias("ir"))
