@@ -35,6 +35,10 @@ SHINGLE, PERCENT = 5, 75
 #: Cost of following up one posting of an inverted list, in subsets written.
 POSTING_COST = 4
 
+#: Places of the table that counts how many documents have a shingle. Shingles
+#: that share a place are counted together, which only changes their order.
+COUNTED = 1 << 21
+
 #: Bits of the filter that tells which documents' whole sets are needed. It is
 #: sent to every executor as at most ``FILTER_BITS / 64`` rows of two numbers.
 FILTER_BITS = 1 << 26
@@ -112,9 +116,14 @@ def set_id(shingles: np.ndarray) -> int:
     return int.from_bytes(blake2b(shingles.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def list_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
+def list_keys(shingles: np.ndarray, uses: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray, np.ndarray]:
     """The inverted lists, or buckets of equal subsets, that a set is in, and
-    the shingle's rank in the set for each list (0 for a bucket)."""
+    the shingle's rank in the set for each list (0 for a bucket).
+
+    The lists are those of the set's rarest shingles by the table ``uses``: a
+    passage that many documents share then brings only those together that are
+    made of little else.
+    """
     size, light = len(shingles), boundary(percent)
     keys = [shingles[:0]]
     if size <= light:
@@ -124,7 +133,8 @@ def list_keys(shingles: np.ndarray, percent: int = PERCENT) -> tuple[np.ndarray,
             keys.append(mix((chosen * weights).sum(axis=1, dtype=np.uint64)))
     buckets = sum(map(len, keys))
     if size * 100 >= (light + 1) * percent:
-        keys.append(shingles[: size - shared(size, percent) + common_lists(size, percent)])
+        rarest = np.lexsort((shingles, uses[shingles % np.uint64(len(uses))]))
+        keys.append(shingles[rarest[: size - shared(size, percent) + common_lists(size, percent)]])
     joined = np.concatenate(keys)
     return joined, np.maximum(np.arange(1 - buckets, len(joined) + 1 - buckets), 0)
 
@@ -142,14 +152,40 @@ def _document_sets(docs: DataFrame, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(rows, "doc_id bigint, n_shingles bigint, set_id bigint")
 
 
+def shingle_uses(docs: DataFrame, places: int = COUNTED) -> np.ndarray:
+    """How many documents have a shingle that falls on each of ``places``. The
+    driver receives at most one row for each place."""
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses, waiting, n = np.zeros(places, np.int64), [], 0
+        for batch in batches:
+            for shingles in shingle_sets(batch.column("text")):
+                waiting.append((shingles % np.uint64(places)).astype(np.int64))
+                n += len(shingles)
+                if n > places:
+                    uses += np.bincount(np.concatenate(waiting), minlength=places)
+                    waiting, n = [], 0
+        if waiting:
+            uses += np.bincount(np.concatenate(waiting), minlength=places)
+        for low in range(0, places, 1 << 18):
+            used = np.flatnonzero(uses[low : low + (1 << 18)]) + low
+            yield pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array(uses[used])], ["place", "n"])
+
+    found = docs.select("text").mapInArrow(rows, "place int, n bigint").groupBy("place").agg(F.sum("n").alias("n")).toArrow()
+    uses = np.zeros(places, np.int64)
+    uses[found.column("place").to_numpy()] = found.column("n").to_numpy()
+    return uses
+
+
 def _postings(docs: DataFrame, percent: int) -> DataFrame:
     """``key``, ``set_id`` and ``rank`` for every list that a set is in."""
+    uses = docs.sparkSession.sparkContext.broadcast(shingle_uses(docs))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, ids, waiting = [], [], 0
             for shingles in shingle_sets(batch.column("text")):
-                keys.append(list_keys(shingles, percent))
+                keys.append(list_keys(shingles, uses.value, percent))
                 ids.append(np.full(len(keys[-1][0]), set_id(shingles)))
                 waiting += len(ids[-1])
                 if waiting > 500_000:
