@@ -6,7 +6,7 @@ exploded into rows and cast; unusable bodies are reported, never raised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barlake.sources.schemas import ACCOUNT_BODY, CANDLE_BODY
@@ -141,17 +141,37 @@ def parse_positions(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def account_rows(snapshots: DataFrame) -> DataFrame:
-    """One row per usable poll: balance and the non-flat positions as an
-    array of (instrument, net_units), from a single parse of the body."""
+def _open_positions() -> Column:
+    """The non-flat positions of a poll as an array of (instrument, net_units)."""
     def net(p):
         longs = F.coalesce(p["long"]["units"].try_cast("double").cast("long"), F.lit(0))
         shorts = F.coalesce(p["short"]["units"].try_cast("double").cast("long"), F.lit(0))
         return F.struct(p["instrument"].alias("instrument"), (longs + shorts).alias("net_units"))
 
-    positions = F.filter(F.transform(F.col("a.positions"), net), lambda x: x["net_units"] != 0)
+    return F.filter(F.transform(F.col("a.positions"), net), lambda x: x["net_units"] != 0)
+
+
+def account_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per usable poll: balance and the non-flat positions as an
+    array of (instrument, net_units), from a single parse of the body."""
     return _accounts(snapshots).select(
         "snapshot_id", "account_id", "polled_at",
         F.col("a.balance").try_cast("double").alias("balance"),
-        positions.alias("positions"),
+        _open_positions().alias("positions"),
+    )
+
+
+def account_board_rows(snapshots: DataFrame) -> DataFrame:
+    """One row per usable poll with what an account board shows: balance,
+    unrealised profit, NAV less balance and the instruments held, in order."""
+    balance, nav = F.col("a.balance").try_cast("double"), F.col("a.NAV").try_cast("double")
+    held = F.array_sort(F.array_distinct(F.transform(_open_positions(), lambda p: p["instrument"])))
+    return _accounts(snapshots).select(
+        "snapshot_id",
+        "account_id",
+        "polled_at",
+        balance.alias("balance"),
+        F.col("a.unrealizedPL").try_cast("double").alias("unrealized_pl"),
+        (nav - balance).alias("nav_minus_balance"),
+        F.coalesce(held, F.array().cast("array<string>")).alias("held"),
     )

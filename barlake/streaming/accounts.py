@@ -1,12 +1,17 @@
 """Account curve: each balance poll beside the opening balance and a
-buy-and-hold benchmark position bought at the account's first poll."""
+buy-and-hold benchmark position bought at the account's first poll; and the
+account board, with the latest state of every account."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from barlake.functions.columns import series_window
+from barlake.functions.columns import positive, series_window
+from barlake.sources import payloads
+from barlake.streaming.sinks import append_parquet
+from barlake.streaming.ticks import deduplicated_ticks
 
 BENCHMARK = "EUR_USD"
 OPENING = 100_000.0
@@ -47,59 +52,85 @@ def asof_price(polls: DataFrame, ticks: DataFrame, at: str = "polled_at", lookba
 
 
 def account_curve(polls: DataFrame, benchmark_ticks: DataFrame, opening: float = OPENING) -> DataFrame:
-    """Balance per poll, the account's first balance, and a fixed benchmark
-    position: ``trunc(opening / price at the first poll)`` units, however old
-    that price is, valued at the price at each poll (NULL without a tick in the
-    lookback)."""
-    priced = asof_price(polls.select("account_id", "polled_at", "balance"), benchmark_ticks)
-    w = series_window(["account_id"], "polled_at").rowsBetween(
+    """Balance per poll, the account's first known balance, and a fixed
+    benchmark position: ``trunc(opening / price at the first poll)`` units,
+    however old that price is, valued at the price at each poll (NULL without a
+    tick in the lookback)."""
+    priced = asof_price(polls.select("account_id", "snapshot_id", "polled_at", "balance"), benchmark_ticks)
+    w = series_window(["account_id"], ["polled_at", "snapshot_id"]).rowsBetween(
         Window.unboundedPreceding, Window.unboundedFollowing
     )
-    first_price = F.first("last_price").over(w)
-    units = F.floor(F.lit(opening) / first_price)
+    units = F.floor(F.lit(opening) / F.first("last_price").over(w))
     return priced.select(
         "account_id",
         "polled_at",
         "balance",
-        F.first("balance").over(w).alias("beginning_balance"),
+        F.first("balance", ignorenulls=True).over(w).alias("beginning_balance"),
         (units * F.col("benchmark_price")).alias("benchmark"),
     )
 
 
-def _curve_batch(ticks: DataFrame, root: str, opening: float):
-    """foreachBatch body: price the batch's polls, fold their accounts'
-    first polls into the openings (one folder per batch id, so a replayed
-    batch overwrites itself), and write the batch's curve rows."""
-
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        priced = asof_price(batch.select("account_id", "polled_at", "balance"), ticks)
-        firsts = priced.groupBy("account_id").agg(
-            F.min_by(F.struct("polled_at", "balance", "last_price"), "polled_at").alias("f")
-        ).select("account_id", "f.polled_at", "f.balance", "f.last_price")
-        firsts.write.mode("overwrite").parquet(f"{root}/openings/batch={batch_id}")
-        openings = (
-            spark.read.parquet(f"{root}/openings")
-            .filter(F.col("batch") <= batch_id)
-            .groupBy("account_id")
-            .agg(F.min_by(F.struct("balance", "last_price"), "polled_at").alias("o"))
+def stream_polls(snapshots: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the usable polls of a stream of snapshots under ``root``."""
+    polls = payloads.parse_account_snapshots(snapshots).select("account_id", "snapshot_id", "polled_at", "balance")
+    return append_parquet(polls, f"{root}/polls", checkpoint, available_now=available_now)
+
+
+def stream_benchmark(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Append the clean benchmark ticks of a tick stream under ``root``, each
+    once. A redelivery is dropped while the watermark of arrival times still
+    remembers the tick; how late a tick is for its own time plays no part."""
+    clean = deduplicated_ticks(ticks).filter(positive("price") & (F.col("symbol") == BENCHMARK))
+    return append_parquet(clean.select("tick_id", "ts", "price"), f"{root}/ticks", checkpoint, available_now=available_now)
+
+
+def read_curve(spark: SparkSession, root: str) -> DataFrame:
+    """The account curve of all that the two streams have appended so far. Polls
+    and prices are paired when it is read, so a tick that came late still
+    counts, and a first balance that was missing is filled by a later one."""
+    return account_curve(spark.read.parquet(f"{root}/polls"), spark.read.parquet(f"{root}/ticks"))
+
+
+def account_status(snapshots: DataFrame) -> DataFrame:
+    """The latest usable poll of each account: balance, unrealised profit, NAV
+    less balance, the change since the first known balance, and the instruments
+    held. On a stream this keeps one row of state per account, which an older
+    poll never replaces."""
+    order = F.struct("polled_at", "snapshot_id")
+    known = F.col("balance").isNotNull()
+    latest = F.struct("polled_at", "balance", "unrealized_pl", "nav_minus_balance", "held")
+    return (
+        payloads.account_board_rows(snapshots)
+        .groupBy("account_id")
+        .agg(F.max_by(latest, order).alias("l"), F.min_by(F.when(known, F.col("balance")), F.when(known, order)).alias("first"))
+        .select(
+            "account_id",
+            "l.polled_at",
+            "l.balance",
+            "l.unrealized_pl",
+            "l.nav_minus_balance",
+            (F.col("l.balance") - F.col("first")).alias("balance_change"),
+            "l.held",
         )
-        units = F.floor(F.lit(opening) / F.col("o.last_price"))
-        curve = priced.join(openings, "account_id").select(
-            "account_id", "polled_at", "balance", F.col("o.balance").alias("beginning_balance"),
-            (units * F.col("benchmark_price")).alias("benchmark"),
-        )
-        curve.write.mode("overwrite").parquet(f"{root}/curve/batch={batch_id}")
+    )
 
-    return run
 
+def stream_account_status(snapshots: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep the account board up to date from a stream of snapshots. Each
+    micro-batch writes the accounts that it changed to a folder of its own, in
+    overwrite mode, so a batch that is run again replaces itself."""
 
-def stream_account_curve(polls: DataFrame, benchmark_ticks: DataFrame, root: str, checkpoint: str,
-                         opening: float = OPENING, available_now: bool = True):
-    """Run the account curve over a stream of parsed polls, looking prices up
-    in the clean benchmark ticks; results land in ``root``/curve."""
-    writer = polls.writeStream.foreachBatch(_curve_batch(benchmark_ticks, root, opening)).option(
-        "checkpointLocation", checkpoint
-    )
+    def changed(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{root}/batch={batch_id}")
+
+    writer = account_status(snapshots).writeStream.outputMode("update").foreachBatch(changed)
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def read_account_status(spark: SparkSession, root: str) -> DataFrame:
+    """The board: what the last batch that changed each account wrote of it."""
+    rows = spark.read.parquet(root)
+    columns = [c for c in rows.columns if c not in ("account_id", "batch")]
+    return rows.groupBy("account_id").agg(F.max_by(F.struct(*columns), "batch").alias("l")).select("account_id", "l.*")
