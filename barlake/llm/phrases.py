@@ -9,10 +9,10 @@ the suffix that starts one word earlier. All phrases of one length are extended
 in one such step, so the phrases up to a given length take as many passes over
 the index as they have words. Counts are then summed across shards.
 
-Most word sequences are rare, and a rare pair is in no frequent phrase. A first
-pass therefore counts words and pairs by their hashes, and a filter of fixed
-size tells the second one which of them can be frequent. A filter that is too
-small for a corpus lets more phrases through, never fewer.
+Most word sequences are rare, and a frequent phrase holds no rare one. A first
+pass therefore counts sequences of up to ``FILTERED`` words by their hashes, and
+a filter of fixed size tells the second one which of them can be frequent. A
+filter that is too small for a corpus lets more phrases through, never fewer.
 """
 
 from __future__ import annotations
@@ -37,8 +37,14 @@ LONGEST, LEAST = 5, 100
 #: Collocations returned for each language.
 TOP = 2_000
 
-#: Characters in a shard, and bits of the filter of frequent words and pairs.
-SHARD_CHARS, FILTER_BITS = 6_000_000, 1 << 26
+#: Characters in a shard.
+SHARD_CHARS = 3_000_000
+
+#: Words of the longest sequences that are filtered, and bits of the filter.
+FILTERED, FILTER_BITS = 3, 1 << 26
+
+#: Phrases whose counts a task adds up across its shards before it hands them on.
+MERGED_PHRASES = 500_000
 
 #: Language of texts that name none.
 NO_LANGUAGE = "und"
@@ -145,12 +151,13 @@ class WordIndex:
         #: For each suffix, the row of the one that starts a word later.
         self.next_row = self.row[np.minimum(self.suffixes + 1, len(self.suffixes) - 1)]
 
-    def phrases(self, word_allowed: np.ndarray, pair_allowed: np.ndarray) -> Iterator[Phrases]:
-        """All phrases of one word, then of two, and so on. ``word_allowed`` and
-        ``pair_allowed`` tell for each place of the text whether phrases may
-        hold the word, and the pair of words, that starts there."""
+    def phrases(self, allowed: list[np.ndarray]) -> Iterator[Phrases]:
+        """All phrases of one word, then of two, and so on. ``allowed`` tells for
+        each place of the text whether phrases may hold the word that starts
+        there, then the pair of words, and so on; none is asked about more words
+        than the last of these."""
         first = self.words[self.suffixes]
-        inside = (first > 0) & word_allowed[self.suffixes]
+        inside = (first > 0) & allowed[0][self.suffixes]
         interval = np.cumsum(np.diff(first, prepend=-1) != 0)
         yield self._counted(1, interval, inside)
         for length in range(2, self.longest + 1):
@@ -158,7 +165,7 @@ class WordIndex:
             # word and go on in the same interval are the new interval
             rest = interval[self.next_row]
             interval = np.cumsum((np.diff(first, prepend=-1) != 0) | (np.diff(rest, prepend=-1) != 0))
-            inside = inside & inside[self.next_row] & pair_allowed[self.suffixes]
+            inside = inside & inside[self.next_row] & allowed[min(length, len(allowed)) - 1][self.suffixes]
             if not inside.any():
                 return
             yield self._counted(length, interval, inside)
@@ -168,13 +175,17 @@ class WordIndex:
         heads = np.flatnonzero(np.diff(interval[rows], prepend=-1))
         return Phrases(length, self.suffixes[rows[heads]], np.diff(np.append(heads, len(rows))))
 
-    def hashes(self, lang: str) -> tuple[np.ndarray, np.ndarray]:
-        """Hashes of the word, and of the pair of words, that starts at each
+    def hashes(self, lang: str) -> list[np.ndarray]:
+        """Hashes of the word, of the pair of words and so on that start at each
         place; equal in all shards of a language."""
         data, offsets = utf8_block(self.spelling.cast(pa.large_string()))
-        seed = RangeHashes(np.frombuffer(lang.encode() + b"\0", np.uint8)).of(np.array([0]), np.array([len(lang.encode()) + 1]))
+        name = lang.encode() + b"\0"
+        seed = RangeHashes(np.frombuffer(name, np.uint8)).of(np.array([0]), np.array([len(name)]))
         of_word = np.append(seed, mix(RangeHashes(data).of(offsets[:-1], offsets[1:]) ^ seed))[self.words]
-        return of_word, mix(of_word * np.uint64(3) + np.append(of_word[1:], seed))
+        found = [of_word]
+        for length in range(1, FILTERED):
+            found.append(mix(found[-1] * np.uint64(3) + np.append(of_word[length:], np.repeat(seed, length))))
+        return found
 
     def spelled(self, found: Phrases) -> pa.Array:
         """The phrases' words, joined by spaces."""
@@ -183,21 +194,21 @@ class WordIndex:
 
 
 def _hash_counts(texts: DataFrame) -> DataFrame:
-    """``hash`` and count ``n`` of every word and pair of words."""
+    """``hash`` and count ``n`` of every sequence of up to ``FILTERED`` words."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, part in shards(batches):
-            index = WordIndex(part, 2)
-            everywhere = np.ones(len(index.words), bool)
-            for found, hashes in zip(index.phrases(everywhere, everywhere), index.hashes(lang)):
+            index = WordIndex(part, FILTERED)
+            for found, hashes in zip(index.phrases([np.ones(len(index.words), bool)]), index.hashes(lang)):
                 columns = [pa.array(hashes[found.place].view(np.int64)), pa.array(found.count)]
                 yield pa.RecordBatch.from_arrays(columns, ["hash", "n"])
 
-    return texts.mapInArrow(rows, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
+    # shards have counted already and share few sequences: a second count before the shuffle would only take memory
+    return texts.mapInArrow(rows, "hash bigint, n bigint").repartition("hash").groupBy("hash").agg(F.sum("n").alias("n"))
 
 
 def _frequent_bits(texts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every hash of a word or pair that occurs ``least`` times; the
+    """A bit for every hash of a sequence that occurs ``least`` times; the
     driver receives at most ``FILTER_BITS / 64`` rows."""
     bit = F.pmod("hash", F.lit(FILTER_BITS))
     mask = F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
@@ -220,18 +231,29 @@ def phrase_counts(texts: DataFrame, longest: int = LONGEST, least: int = LEAST)
     bits = texts.sparkSession.sparkContext.broadcast(_frequent_bits(texts, least))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for lang, part in shards(batches):
             index = WordIndex(part, longest)
-            yield batch(lang, pa.array([""]), 0, np.array([index.n_words]))
-            allowed = [_allowed(bits.value, hashes) for hashes in index.hashes(lang)]
-            for found in index.phrases(*allowed):
-                yield batch(lang, index.spelled(found), found.length, found.count)
-
-    def batch(lang: str, phrase: pa.Array, words: int, count: np.ndarray) -> pa.RecordBatch:
-        same = [pa.array([lang]).take(pa.array(np.zeros(len(phrase), np.int64))), phrase]
-        columns = [*same, pa.array(np.full(len(phrase), words, np.int32)), pa.array(count.astype(np.int64))]
-        return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "words", "n"])
-
+            waiting.append(counted(lang, pa.array([""]), 0, np.array([index.n_words])))
+            for found in index.phrases([_allowed(bits.value, hashes) for hashes in index.hashes(lang)]):
+                waiting.append(counted(lang, index.spelled(found), found.length, found.count))
+            if sum(map(len, waiting)) > MERGED_PHRASES:
+                waiting = [merged(waiting)]
+                if len(waiting[0]) > MERGED_PHRASES // 2:
+                    yield from waiting.pop().to_batches()
+        if waiting:
+            yield from merged(waiting).to_batches()
+
+    def counted(lang: str, phrase: pa.Array, words: int, count: np.ndarray) -> pa.Table:
+        same = pa.array([lang]).take(pa.array(np.zeros(len(phrase), np.int64)))
+        columns = [same, phrase, pa.array(np.full(len(phrase), words, np.int32)), pa.array(count.astype(np.int64))]
+        return pa.Table.from_arrays(columns, names)
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        sums = pa.concat_tables(tables).group_by(names[:3], use_threads=False).aggregate([("n", "sum")])
+        return sums.rename_columns([*names[:3], "n"]).select(names)
+
+    names = ["lang", "phrase", "words", "n"]
     counts = texts.mapInArrow(rows, "lang string, phrase string, words int, n bigint")
     return counts.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | (F.col("words") == 0))
 

@@ -83,7 +83,7 @@ def test_index_counts_every_phrase():
     everywhere = np.ones(len(index.words), bool)
     found = {
         spelled: int(count)
-        for level in index.phrases(everywhere, everywhere)
+        for level in index.phrases([everywhere])
         for spelled, count in zip(index.spelled(level).to_pylist(), level.count)
     }
     counts, _ = every_phrase([("en", text), ("en", text)])
