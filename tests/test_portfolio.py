@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from barlake.operators import boosting, qp
-from barlake.operators.portfolio import allocate_shares
+from barlake.operators.portfolio import allocate_shares, optimal_weights
 from barlake.plans import portfolio as plans
 
 
@@ -67,3 +67,28 @@ def test_weights_satisfy_sector_limits(spark, sf001):
         assert abs(g.weight.sum() - 1) < 1e-8 and g.weight.min() >= -1e-12
     assert set(w.status) <= {"optimal", "infeasible"}
     assert w[w.status == "infeasible"].weight.isna().all()
+
+
+def test_limits_of_every_scenario_hold(spark):
+    """Eight made-up members in three sectors; one scenario asks for too much."""
+    names, sectors = [f"S{i}" for i in range(8)], ["Tech"] * 4 + ["Energy"] * 2 + ["Other"] * 2
+    rng = np.random.default_rng(5)
+    a = rng.normal(size=(300, 8))
+    cov = a.T @ a / 300 * 0.04
+    mu = np.linspace(0.2, 0.02, 8)
+    limits = {"wide": [("Tech", 0.0, 1.0)], "narrow": [("Tech", 0.1, 0.3), ("Energy", 0.5, 0.6)], "none": [("Tech", 0.6, 1.0), ("Energy", 0.5, 1.0)]}
+    found = optimal_weights(
+        spark.createDataFrame([("P", n, float(m)) for n, m in zip(names, mu)], "portfolio_id string, symbol string, mu double"),
+        spark.createDataFrame(
+            [("P", x, y, float(cov[i, j])) for i, x in enumerate(names) for j, y in enumerate(names)],
+            "portfolio_id string, symbol_a string, symbol_b string, cov double",
+        ),
+        sectors=spark.createDataFrame(list(zip(names, sectors)), "symbol string, sector string"),
+        limits=spark.createDataFrame(
+            [(k, *rule) for k, rules in limits.items() for rule in rules], "scenario string, sector string, lower double, upper double"
+        ),
+    ).toPandas()
+    assert found.groupby("scenario").status.unique().map(list).to_dict() == {"wide": ["optimal"], "narrow": ["optimal"], "none": ["infeasible"]}
+    share = {k: g.set_index("symbol").weight.groupby(dict(zip(names, sectors))).sum() for k, g in found.groupby("scenario")}
+    assert 0.1 - 1e-8 <= share["narrow"]["Tech"] <= 0.3 + 1e-8 and 0.5 - 1e-8 <= share["narrow"]["Energy"] <= 0.6 + 1e-8
+    assert share["wide"]["Tech"] > 0.3 and abs(share["wide"].sum() - 1) < 1e-8
