@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barlake.operators import corrections
+from barlake.operators import indicators as ind
 from barlake.operators import ledger as ledger_ops
-from barlake.operators import trades
-from barlake.operators.resample import ohlcv_aggregates, resample_ohlcv
+from barlake.operators import live_trades, trades
+from barlake.operators.resample import BAR_COLUMNS, ohlcv_aggregates, resample_ohlcv
+from barlake.operators.signals import triple_confirmation
 from barlake.sources import bars as bars_src
 from barlake.sources import fills as fills_src
 from barlake.sources import payloads, ticks
-from barlake.sources.tables import read_table, write_table
+from barlake.sources.tables import read_table, replace_partitions, write_table
 
 
 def clean_ticks(spark: SparkSession, base: str) -> DataFrame:
@@ -60,6 +63,33 @@ def local_day_bars(spark: SparkSession, base: str, zone: str = EXCHANGE_ZONE) ->
     return dated.groupBy("symbol", "trading_date").agg(*ohlcv_aggregates())
 
 
+def late_tick_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Publish minute bars without the ticks that came too late for them, then
+    bring those ticks in and report each bar that changed. Bars are stored by
+    day, and only days with a late tick are written again."""
+    ticks = ingest_ticks(spark, base)
+    on_time = resample_ohlcv(ticks.where(~corrections.is_late("1 minute", "5 minutes")), "1 minute")
+    published = write_table(on_time.withColumn("day", F.to_date("ts")), "minute_bars", partition_by=["day"])
+    changes = corrections.corrections(corrections.late_bars(ticks), published)
+    changes = write_table(changes, "minute_bar_corrections")
+    days = changes.select(F.to_date("ts").alias("day")).distinct()
+    touched = published.join(days, "day", "left_semi").select(*BAR_COLUMNS)
+    merged = write_table(corrections.corrected(touched, changes), "minute_bars_merged")
+    replace_partitions(merged.withColumn("day", F.to_date("ts")), "minute_bars", ["day"])
+    return changes
+
+
+def live_strategy_pnl(spark: SparkSession, base: str) -> DataFrame:
+    """What the live trading rule would have earned on the stored candles, trade
+    by trade and in dollars."""
+    buffered = ind.buffered_indicators(candles(spark, base), keys=("instrument",))
+    signals = triple_confirmation(buffered, rsi_buy=60.0, rsi_sell=40.0, out="trade_signal")
+    signals = signals.select("instrument", "ts", "close", F.col("trade_signal").alias("signal"))
+    made = write_table(live_trades.signal_trades(signals), "live_trades")
+    listed = read_table(spark, base, "security_master")
+    return write_table(live_trades.in_dollars(made, listed, clean_ticks(spark, base)), "live_trades_usd")
+
+
 def candles(spark: SparkSession, base: str) -> DataFrame:
     """Typed one-minute candles from the stored pages (not written)."""
     return payloads.parse_candles(read_table(spark, base, "candle_payloads"))

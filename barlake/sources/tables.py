@@ -28,3 +28,11 @@ def write_table(df: DataFrame, name: str, partition_by: list[str] | None = None)
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def replace_partitions(df: DataFrame, name: str, partition_by: list[str]) -> None:
+    """Write ``df`` into the result table ``name`` in place of the partitions
+    that it has rows for; the others stay as they are. ``df`` must not read
+    from that table."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(*partition_by).parquet(output_path(df.sparkSession, name))
