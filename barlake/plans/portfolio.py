@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from barlake.functions.columns import series_window
 from barlake.functions.joins import checked_broadcast
-from barlake.operators import frontier
+from barlake.operators import frontier, yearly
 from barlake.operators import portfolio as pf
+from barlake.operators.returns import simple_return
 from barlake.plans import market
 from barlake.sources import bars as bars_src
 from barlake.sources import reference
@@ -192,3 +193,18 @@ def portfolio_optimisation_job(spark: SparkSession, base: str) -> DataFrame:
         *keys, "method", "status", "total_return", "ann_vol", "sharpe"
     )
     return write_table(report, "portfolio_report")
+
+
+def yearly_reoptimised_portfolios(spark: SparkSession, base: str, years: range = range(2016, 2024)) -> DataFrame:
+    """Weights chosen each year on the bars before it, held for that year and
+    compared with equal weights. Weights and results are written as tables."""
+    members = read_table(spark, base, "portfolio_members")
+    held = members.select("symbol").distinct()
+    bars = bars_src.clustered_series(bars_src.read_daily_bars(spark, base).join(held, "symbol", "left_semi"))
+    bars = write_table(bars.where(F.col("ts") >= F.lit(pf.TRAIN[0]).cast("date")).select("symbol", "ts", "close"), "yearly_bars")
+    runs = write_table(yearly.runs(members, bars, years), "yearly_runs")
+    returns = write_table(simple_return(bars).select("symbol", "ts", "ret"), "yearly_returns")
+    past = write_table(yearly.past_returns(runs, returns), "yearly_past_returns")
+    weights = yearly.run_weights(runs, yearly.run_means(runs, returns), pf.shrunk_covariance(past))
+    weights = write_table(weights, "yearly_weights")
+    return write_table(yearly.year_results(weights, bars, REPORT_RF), "yearly_results")
