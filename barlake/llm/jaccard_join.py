@@ -43,6 +43,9 @@ COUNTED = 1 << 21
 #: sent to every executor as at most ``FILTER_BITS / 64`` rows of two numbers.
 FILTER_BITS = 1 << 26
 
+#: Numbers of 64 bits in the sketch that sets carry into the last join.
+SKETCH_WORDS = 16
+
 _SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -275,6 +278,20 @@ def parity_sketch(shingles: np.ndarray) -> bytes:
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
+def short_sketch(shingles: np.ndarray) -> np.ndarray:
+    """``parity_sketch`` in ``SKETCH_WORDS`` numbers, whatever the set's size."""
+    bits = 64 * SKETCH_WORDS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+
+
+def _can_link(one: str, other: str, percent: int) -> Column:
+    """Whether the short sketches of two joined rows leave room for a link. As a
+    part of the join's condition, it keeps other pairs from becoming rows."""
+    differ = sum(F.bit_count(F.col(f"{one}.bits{i}").bitwiseXOR(F.col(f"{other}.bits{i}"))) for i in range(SKETCH_WORDS))
+    return differ * (100 + percent) <= (F.col(f"{one}.n") + F.col(f"{other}.n")) * (100 - percent)
+
+
 def least_difference(a: bytes, b: bytes) -> int:
     """Shingles that are in only one of two sets, at least, by their sketches."""
     short, long = sorted((np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)), key=len)
@@ -283,7 +300,7 @@ def least_difference(a: bytes, b: bytes) -> int:
 
 
 def _whole_sets(docs: DataFrame) -> DataFrame:
-    """``set_id``, sketch and all shingles, for each document of ``docs``."""
+    """``set_id``, sketches and all shingles, for each document of ``docs``."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -292,11 +309,14 @@ def _whole_sets(docs: DataFrame) -> DataFrame:
                 pa.array([set_id(s) for s in sets], pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([parity_sketch(s) for s in sets], pa.binary()),
+                pa.array([short_sketch(s) for s in sets], pa.list_(pa.int64())),
                 pa.array([s.tobytes() for s in sets], pa.binary()),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "sketch", "shingles"])
+            yield pa.RecordBatch.from_arrays(columns, ["set_id", "n", "sketch", "bits", "shingles"])
 
-    return docs.select("text").mapInArrow(rows, "set_id bigint, n bigint, sketch binary, shingles binary")
+    return docs.select("text").mapInArrow(
+        rows, "set_id bigint, n bigint, sketch binary, bits array<bigint>, shingles binary"
+    )
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -378,6 +398,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         .drop("low", "high")
     )
     members = scratch.keep(_reachable(members, percent), "members")
+    sketches = sets.select("set_id", *[F.col("bits")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)])
+    members = members.join(sketches, "set_id")
     one, other = members.where("strong").alias("one"), members.alias("other")
     later = (F.col("other.n") > F.col("one.n")) | (
         (F.col("other.n") == F.col("one.n")) & (~F.col("other.strong") | (F.col("other.set_id") > F.col("one.set_id")))
@@ -392,6 +414,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             & enough
             & (F.col("one.component") != F.col("other.component"))
             & (F.col("one.n") * 100 >= F.col("other.n") * percent)
+            & _can_link("one", "other", percent)
         )
         .select(
             F.col("one.set_id").alias("a"), F.col("one.n").alias("n_a"), F.col("one.rank").alias("rank_a"),
