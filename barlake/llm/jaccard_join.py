@@ -86,7 +86,7 @@ def shingle_sets(texts: pa.Array, length: int = SHINGLE) -> Iterator[np.ndarray]
     """The sorted different shingle hashes of each text. Words are separated by
     ASCII white space and compared without regard to the case of A to Z. A text
     of fewer words than ``length`` is one shingle; one without words has none."""
-    step = 2_000
+    step = 400
     for low in range(0, len(texts), step):
         data, offsets = utf8_block(texts[low : low + step])
         data = _LOWER[data]
@@ -191,7 +191,7 @@ def _postings(docs: DataFrame, percent: int) -> DataFrame:
                 keys.append(list_keys(shingles, uses.value, percent))
                 ids.append(np.full(len(keys[-1][0]), set_id(shingles)))
                 waiting += len(ids[-1])
-                if waiting > 500_000:
+                if waiting > 200_000:
                     yield _posting_batch(keys, ids)
                     keys, ids, waiting = [], [], 0
             if keys:
