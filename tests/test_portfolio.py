@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 
 from barlake.operators import boosting, qp
-from barlake.operators.portfolio import allocate_shares, optimal_weights
+from barlake.operators.portfolio import allocate_shares, gram_sums, optimal_weights
 from barlake.plans import portfolio as plans
 
 
@@ -92,3 +94,17 @@ def test_limits_of_every_scenario_hold(spark):
     share = {k: g.set_index("symbol").weight.groupby(dict(zip(names, sectors))).sum() for k, g in found.groupby("scenario")}
     assert 0.1 - 1e-8 <= share["narrow"]["Tech"] <= 0.3 + 1e-8 and 0.5 - 1e-8 <= share["narrow"]["Energy"] <= 0.6 + 1e-8
     assert share["wide"]["Tech"] > 0.3 and abs(share["wide"].sum() - 1) < 1e-8
+
+
+def test_cross_products_in_blocks_of_keys_equal_whole_matrices(spark):
+    """Made-up returns with gaps: 23 keys in blocks of about 5."""
+    rng = np.random.default_rng(3)
+    x = np.where(rng.random((40, 23)) < 0.8, rng.normal(size=(40, 23)), np.nan)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(days=i) for i in range(40)]
+    rows = [(f"S{j}", days[i], float(x[i, j])) for i, j in zip(*np.nonzero(~np.isnan(x)))]
+    df = spark.createDataFrame(rows, "symbol string, ts date, ret double")
+    got = {(r.symbol_a, r.symbol_b): r[2:] for r in gram_sums(df, [], per_block=5).collect()}
+    m, x0 = (~np.isnan(x)).astype(float), np.nan_to_num(x)
+    want = np.stack([m.T @ m, x0.T @ m, m.T @ x0, x0.T @ x0], axis=-1)
+    assert len(got) == 23 * 23
+    assert all(np.allclose(got[f"S{a}", f"S{b}"], want[a, b]) for a in range(23) for b in range(23))
