@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from barlake.functions.columns import positive, series_window
 from barlake.sources import payloads
+from barlake.sources.ticks import normalise_symbol
 from barlake.streaming.sinks import append_parquet
 from barlake.streaming.ticks import deduplicated_ticks
 
@@ -79,8 +80,9 @@ def stream_polls(snapshots: DataFrame, root: str, checkpoint: str, available_now
 def stream_benchmark(ticks: DataFrame, root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Append the clean benchmark ticks of a tick stream under ``root``, each
     once. A redelivery is dropped while the watermark of arrival times still
-    remembers the tick; how late a tick is for its own time plays no part."""
-    clean = deduplicated_ticks(ticks).filter(positive("price") & (F.col("symbol") == BENCHMARK))
+    remembers the tick; how late a tick is for its own time plays no part. Only
+    benchmark ticks are remembered."""
+    clean = deduplicated_ticks(ticks.filter(positive("price") & (normalise_symbol("symbol") == BENCHMARK)))
     return append_parquet(clean.select("tick_id", "ts", "price"), f"{root}/ticks", checkpoint, available_now=available_now)
 
 
