@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import numpy as np
+import pytest
 
 from barlake.operators import boosting, qp
 from barlake.operators.portfolio import allocate_shares, gram_sums, optimal_weights
@@ -62,6 +63,20 @@ def test_learner_separates_and_batches_agree():
     assert all((a == b).all() for a, b in zip(batch, single))
 
 
+def test_trees_on_binned_cells_equal_trees_on_rows(monkeypatch):
+    """Two features are trained on sums over bins, others row by row."""
+    rng = np.random.default_rng(5)
+    x = np.cumsum(rng.normal(size=(700, 2)), axis=0).round(1)
+    y = ((x[:, 0] > x[:, 1]) ^ (rng.random(700) < 0.2)).astype(float)
+    tasks = [(x[:e], y[:e], x[e:e + 150], 0.1, d) for d in (3, 20) for e in (30, 400, 550)]
+    monkeypatch.setattr(boosting, "_grow_trees", lambda *a: pytest.fail("rows are read for every tree"))
+    cells = boosting.fit_predict_many(tasks, 30)
+    monkeypatch.undo()
+    monkeypatch.setattr(boosting, "_boost_grid", boosting._boost_rows)
+    rows = boosting.fit_predict_many(tasks, 30)
+    assert all((a == b).all() for a, b in zip(cells, rows))
+
+
 def test_weights_satisfy_sector_limits(spark, sf001):
     w = plans.sector_limited_weights(spark, sf001).toPandas()
     ok = w[w.status == "optimal"]
