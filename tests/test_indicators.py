@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -136,3 +137,13 @@ def test_long_series_blocks(spark):
     got = column(ind.emas(df, {"e": ("close", 26)}), "e")
     want = rl.ema(values, 26)
     assert all(rl.close_enough(a, b, 1e-10, 1e-10) for a, b in zip(got, want))
+
+
+def test_buffer_values_cover_a_whole_series_at_once():
+    weights, rng = ind.buffer_weights(30), np.random.default_rng(3)
+    closes = np.append(100 + rng.normal(size=70).cumsum(), [90.0] * 31)
+    together = ind.buffer_values(closes, weights)
+    for i in range(len(closes) - 29):
+        alone = ind.buffer_values(closes[i : i + 30], weights)
+        assert all(len(together[k]) == 72 and together[k][i] == alone[k][0] for k in ind.BUFFER_OUTPUTS)
+    assert together["rsi"][-1] == 100.0
