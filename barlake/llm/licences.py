@@ -1,9 +1,9 @@
 """Licence scan: which licence the paragraphs of a document declare.
 
 A sparse logistic regression over word n-grams proposes a licence family for
-every paragraph, with an ``unknown`` class fitted on paragraphs of the corpus
-itself. A prediction counts only where its probability passes a limit
-calibrated on corpus paragraphs that were not trained on, and where comparison
+every paragraph, with an ``unknown`` class fitted on the paragraphs of one half of
+the corpus itself. A prediction counts only where its probability passes a limit
+calibrated on those of the other half, and where comparison
 with the family's own wording confirms it. Scoring uses native column functions
 and Spark ML's models; no Python runs on the rows.
 """
@@ -71,9 +71,13 @@ TEMPLATES = {
 
 UNKNOWN = "unknown"
 
-#: Corpus paragraphs, at most, that the unknown class is fitted and calibrated
-#: on, and the share of them that may be taken for a licence.
-BACKGROUND, FALSE_SHARE = 4_000, 0.001
+#: Weight of the unknown class beside the rows of the templates, however many
+#: paragraphs it is fitted on.
+BACKGROUND = 2_000
+
+#: Share of the corpus's paragraphs that may be taken for a licence, and the steps
+#: in which the limit that keeps to it is set.
+FALSE_SHARE, LIMIT_STEPS = 0.001, 10_000
 
 #: Share of a template's word pairs that confirms a prediction.
 MIN_SIMILARITY = 0.6
@@ -141,7 +145,11 @@ class LicenceModel:
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``family`` and ``probability`` to rows with ``terms``."""
-        scored = self.model.transform(self.vectors.transform(rows.withColumn("grams", bind(F.col("terms"), grams))))
+        return self.classify(rows.withColumn("grams", bind(F.col("terms"), grams)))
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Replace the ``grams`` of rows by ``family`` and ``probability``."""
+        scored = self.model.transform(self.vectors.transform(rows))
         names = F.array(*map(F.lit, self.families))
         return (
             scored.withColumn("_p", vector_to_array("probability"))
@@ -151,67 +159,90 @@ class LicenceModel:
         )
 
 
-def _sample(docs: DataFrame, size: int) -> DataFrame:
-    """``size`` different texts, those of the smallest hashes. Hashes are
-    compared first, so that no other text leaves its task."""
-    hashed = docs.where(F.col("text").isNotNull()).select("text", F.xxhash64("text").alias("h"))
-    last = hashed.select("h").distinct().orderBy("h").limit(size).agg(F.max("h")).first()[0]
-    chosen = hashed.where(F.col("h") <= F.lit(last).cast("long"))
-    return chosen.dropDuplicates(["h"]).select(F.col("h").alias("doc_id"), "text")
+def _background(docs: DataFrame, known: DataFrame) -> DataFrame:
+    """The whole corpus as far as the templates' n-grams tell its paragraphs apart:
+    ``grams``, those n-grams that a paragraph has, and ``n``, how many different
+    paragraphs of a ``half`` of the corpus have just these. Paragraphs that contain
+    most of a template are left out."""
+    wordings = known.select(terms(F.col("wording")).alias("terms"), "template_pairs").collect()
+    single = sorted({w for row in wordings for w in row.terms})
+    double = sorted({p for row in wordings for p in row.template_pairs})
+
+    def shared_pairs(items: Column) -> Column:
+        following = F.slice(items, 2, F.size(items))
+        both = F.zip_with(items, following, lambda v, w: F.when(v.isin(single), F.concat(v, F.lit(" "), w)))
+        return F.array_sort(F.array_distinct(F.filter(both, lambda p: p.isin(double))))
+
+    shared = (
+        paragraphs(docs)
+        .select(terms(F.col("paragraph")).alias("terms"))
+        .where(F.size("terms") > 2)
+        .select(
+            F.xxhash64("terms").alias("h"),
+            F.array_sort(F.array_distinct(F.filter("terms", lambda w: w.isin(single)))).alias("words"),
+            bind(F.col("terms"), shared_pairs).alias("pairs"),
+        )
+    )
+    counted = shared.groupBy(F.pmod("h", F.lit(2)).alias("half"), "words", "pairs").agg(F.count_distinct("h").alias("n"))
+    most = 0.5 * F.size("template_pairs")
+    near = (F.size("pairs") >= most) & (F.size(F.array_intersect("template_pairs", "pairs")) >= most)
+    return counted.join(F.broadcast(known), near, "left_anti").select("half", F.concat("words", "pairs").alias("grams"), "n")
+
+
+def _limit(wrong: DataFrame, allowed: float) -> float:
+    """The lowest limit that at most ``allowed`` paragraphs pass; ``wrong`` has
+    ``n`` of each ``probability``."""
+    step = F.ceil(F.col("probability") * LIMIT_STEPS).alias("step")
+    passed = 0
+    for row in sorted(wrong.groupBy(step).agg(F.sum("n").alias("n")).collect(), reverse=True):
+        passed += row.n
+        if passed > allowed:
+            return row.step / LIMIT_STEPS
+    return 0.0
 
 
 def train(docs: DataFrame) -> LicenceModel:
-    """Fit on the templates and on a bounded sample of the corpus's paragraphs.
+    """Fit on the templates and on all paragraphs of the corpus.
 
     Each template gives a row for its whole wording and for every run of 6 and
-    of 12 of its words. Background paragraphs that contain most of a template
-    are left out. Words that many of them have are no evidence, so only n-grams
-    with a telling word are features.
+    of 12 of its words. Words that many paragraphs have are no evidence, so only
+    n-grams with a telling word are features. One half of the corpus fits the
+    unknown class, the other one sets the limit.
     """
-    spark = docs.sparkSession
-    known = templates(spark)
-    background = (
-        paragraphs(_sample(docs, BACKGROUND // 4))
-        .select(terms(F.col("paragraph")).alias("terms"))
-        .where(F.size("terms") > 2)
-        .distinct()
-        .orderBy(F.xxhash64("terms"))
-        .limit(BACKGROUND)
-    )
-    near = F.size(F.array_intersect("template_pairs", bind(F.col("terms"), pairs))) >= 0.5 * F.size("template_pairs")
-    background = background.join(F.broadcast(known), near, "left_anti").persist()
+    known = templates(docs.sparkSession)
+    background = _background(docs, known).persist()
     try:
-        common = background.select(F.explode(F.array_distinct("terms")).alias("w")).groupBy("w").count()
-        n = background.count()
-        frequent = {row.w for row in common.where(F.col("count") > max(3, 0.01 * n)).collect()}
+        n = background.agg(F.sum("n")).first()[0] or 0
+        counts = background.select(F.explode("grams").alias("w"), "n").groupBy("w").agg(F.sum("n").alias("n"))
+        frequent = {row.w for row in counts.where(F.col("n") > max(3, 0.01 * n)).collect()}
         wording = known.select("family", terms(F.col("wording")).alias("terms"))
         telling = sorted({w for row in wording.collect() for w in row.terms} - frequent)
         runs = F.array(F.col("terms"))
         for length in (6, 12):
             starts = F.sequence(F.lit(1), F.greatest(F.size("terms") - length + 1, F.lit(1)))
             runs = F.concat(runs, F.transform(starts, lambda i, n=length: F.slice("terms", i, n)))
-        marked = wording.select("family", F.explode(runs).alias("terms")).where(F.arrays_overlap("terms", _words(telling)))
+        marked = (
+            wording.select("family", F.explode(runs).alias("terms"))
+            .where(F.arrays_overlap("terms", _words(telling)))
+            .select("family", bind(F.col("terms"), grams).alias("grams"), F.lit(1.0).alias("weight"))
+        )
         vocabulary = sorted(
-            {
-                g
-                for row in marked.select(bind(F.col("terms"), grams).alias("g")).collect()
-                for g in row.g
-                if not frequent.issuperset(g.split(" "))
-            }
+            {g for row in marked.select("grams").collect() for g in row.grams if not frequent.issuperset(g.split(" "))}
         )
         vectors = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="grams", outputCol="features", binary=True)
+        features = F.filter("grams", lambda g: g.isin(vocabulary)).alias("grams")
+        halves = background.groupBy("half", features).agg(F.sum("n").alias("n"))
+        weight = F.col("n") * (2 * BACKGROUND / max(n, 2 * BACKGROUND))
+        unknown = halves.where("half = 0").select(F.lit(UNKNOWN).alias("family"), "grams", weight.alias("weight"))
         families = F.array(*map(F.lit, [*sorted(TEMPLATES), UNKNOWN]))
-        part = F.pmod(F.xxhash64("terms"), F.lit(2))
-        rows = marked.unionByName(background.where(part == 0).select(F.lit(UNKNOWN).alias("family"), "terms"))
+        rows = marked.unionByName(unknown)
         rows = rows.withColumn("label", (F.array_position(families, F.col("family")) - 1).cast("double"))
-        learner = LogisticRegression(family="multinomial", regParam=2e-3, elasticNetParam=0.5, maxIter=40)
-        # a bounded table: one task fits it in less time than many would be scheduled
-        model = learner.fit(vectors.transform(rows.coalesce(1).withColumn("grams", bind(F.col("terms"), grams))))
-        fitted = LicenceModel(telling, vectors, model, 0.0)
-        unseen = fitted.predict(background.where(part == 1)).where(F.col("family") != UNKNOWN)
-        wrong = sorted((row.probability for row in unseen.select("probability").collect()), reverse=True)
-        allowed = int(FALSE_SHARE * n / 2)
-        fitted.limit = max(0.5, wrong[allowed] if len(wrong) > allowed else 0.0)
+        learner = LogisticRegression(
+            family="multinomial", regParam=2e-3, elasticNetParam=0.5, maxIter=40, weightCol="weight"
+        )
+        fitted = LicenceModel(telling, vectors, learner.fit(vectors.transform(rows)), 0.0)
+        wrong = fitted.classify(halves.where("half = 1")).where(F.col("family") != UNKNOWN)
+        fitted.limit = max(0.5, _limit(wrong, FALSE_SHARE * n / 2))
         return fitted
     finally:
         background.unpersist()

@@ -264,6 +264,17 @@ def test_licences_by_wording(spark):
     assert {r.n_paragraphs for r in found if r.licence != "unknown"} == {1}
 
 
+def test_licence_training_counts_every_different_paragraph(spark):
+    """More made-up paragraphs than any bounded sample would take."""
+    rows = [(i, f"number{i} of the software.\nnumber{i} is free.\n") for i in range(3_000)]
+    docs = spark.createDataFrame([*rows, rows[0], (-1, licences.TEMPLATES["MIT"][1]), (-2, None)], "doc_id long, text string")
+    found = licences._background(docs, licences.templates(spark)).groupBy("grams").agg({"n": "sum"}).collect()
+    assert {tuple(r[0]): r[1] for r in found} == {
+        ("of", "software", "the", "of the", "the software"): 3_000,
+        ("free", "is", "is free"): 3_000,
+    }
+
+
 def test_long_paragraphs_are_cut_into_overlapping_runs(spark):
     for n in (1, 74, 75, 76, 150, 225, 226, 1000, 1051):
         items = [f"word{i:08d}x{'y' * 20}" for i in range(n)]
