@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from barlake.functions.asof import with_latest
 from barlake.functions.columns import positive, series_window
 from barlake.sources import payloads
 from barlake.sources.ticks import normalise_symbol
@@ -23,33 +24,33 @@ def asof_price(polls: DataFrame, ticks: DataFrame, at: str = "polled_at", lookba
     """``last_price``, of the last tick at or before each poll, and
     ``benchmark_price``, the same unless it is older than ``lookback_s``.
 
-    A range lookup done as an equi-join: ticks are keyed by a bucket of
-    ``lookback_s`` seconds and each poll looks in its own bucket and the one
-    before, so a poll meets only the ticks of about two lookback spans. Older
-    prices come from the last tick of each bucket, carried into later ones.
+    Time is cut into buckets of ``lookback_s`` seconds. Within a bucket the last
+    price is carried from tick to poll, so no poll is matched with more than one
+    tick however many of both there are. Before the bucket's first tick, the last
+    one of the buckets before it counts.
     """
     def bucket(c: Column) -> Column:
         return F.floor(F.unix_seconds(c) / lookback_s)
 
-    t = ticks.select(F.col("ts").alias("tick_ts"), "tick_id", "price", bucket(F.col("ts")).alias("bucket"))
-    closes = t.groupBy("bucket").agg(F.max_by("price", F.struct("tick_ts", "tick_id")).alias("close"))
+    quotes = (
+        ticks.where(F.col("ts").isNotNull()).groupBy("ts").agg(F.max_by("price", F.struct("tick_id")).alias("price"))
+        .select(bucket(F.col("ts")).alias("bucket"), F.col("ts").alias(at), F.col("ts").alias("tick_ts"), "price")
+    )
+    closes = quotes.groupBy("bucket").agg(F.max(F.struct("tick_ts", "price")).alias("close"))
+    rows = polls.distinct().withColumn("bucket", bucket(F.col(at)))
     # one row a bucket, so the calendar bounds what is ordered in one task
-    earlier = Window.orderBy("own").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        polls.select(bucket(F.col(at)).alias("own")).distinct()
-        .join(closes.withColumnRenamed("bucket", "own"), "own", "full")
-        .select("own", F.last("close", ignorenulls=True).over(earlier).alias("carried"))
+        rows.select("bucket").distinct()
+        .join(closes, "bucket", "full")
+        .select("bucket", F.last("close", ignorenulls=True).over(earlier).alias("carried"))
     )
-    p = polls.withColumn("own", bucket(F.col(at))).join(carried, "own", "left").drop("own")
-    p = p.select("*", F.explode(F.array(bucket(F.col(at)), bucket(F.col(at)) - 1)).alias("bucket"))
-    within = (F.col("tick_ts") <= F.col(at)) & (
-        F.unix_micros("tick_ts") >= F.unix_micros(at) - lookback_s * 1_000_000
+    priced = with_latest(rows, quotes, ["bucket"], at, "own").join(carried, "bucket", "left")
+    last = F.coalesce("own", "carried")
+    recent = F.unix_micros(last["tick_ts"]) >= F.unix_micros(at) - lookback_s * 1_000_000
+    return priced.select(
+        *polls.columns, F.when(recent, last["price"]).alias("benchmark_price"), last["price"].alias("last_price")
     )
-    matched = p.join(t, "bucket", "left").withColumn("__hit", within)
-    latest = F.max_by(F.when(F.col("__hit"), F.col("price")), F.when(F.col("__hit"), F.struct("tick_ts", "tick_id")))
-    keys = [c for c in polls.columns]
-    priced = matched.groupBy(*keys, "carried").agg(latest.alias("benchmark_price"))
-    return priced.withColumn("last_price", F.coalesce("benchmark_price", "carried")).drop("carried")
 
 
 def account_curve(polls: DataFrame, benchmark_ticks: DataFrame, opening: float = OPENING) -> DataFrame:

@@ -15,6 +15,7 @@ from barlake.operators import sweep as sw
 from barlake.plans import feeds, market
 from barlake.sources import bars as bars_src
 from barlake.sources.tables import read_table
+from barlake.streaming import accounts
 
 
 def plan(df) -> str:
@@ -56,3 +57,11 @@ def test_instrument_rank_gathers_only_chunk_totals(spark, sf001):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert re.search(r"HashAggregate\(keys=\[__chunk#\d+L\]", lines[i + 1])
+
+
+def test_polls_are_priced_without_pairing_them_with_ticks(spark):
+    polls = spark.range(10).selectExpr("'A' AS account_id", "id AS snapshot_id", "timestamp_seconds(id) AS polled_at", "1D AS balance")
+    ticks = spark.range(10).selectExpr("id AS tick_id", "timestamp_seconds(id) AS ts", "1D AS price")
+    joins = re.findall(r"\w+Join .*", plan(accounts.asof_price(polls, ticks)))
+    # only the table of one closing price a bucket is joined, and no poll looks into several buckets
+    assert len(joins) == 2 and "explode" not in plan(accounts.asof_price(polls, ticks))
