@@ -6,8 +6,8 @@ sets by scanning inverted lists of part of their shingles. The boundary between
 the two is where enumeration starts to cost more than scanning.
 
 Large groups are never paired in full. Members of an inverted list are first
-compared with one hub; then only members of different components so far are
-compared with each other. Every link between different components is thereby
+compared with one hub, in several turns with different hubs; then only members
+of different components so far are compared with each other. Every link between different components is thereby
 found, and every link is verified on the whole sets.
 """
 
@@ -43,6 +43,10 @@ COUNTED = 1 << 21
 #: sent to every executor as at most ``FILTER_BITS / 64`` rows of two numbers.
 FILTER_BITS = 1 << 26
 
+#: Turns in which each set that is left meets one more hub. Most members of a
+#: group of near copies link to any other, so each turn leaves few of them apart.
+HUB_TURNS = 3
+
 #: Numbers of 64 bits in the sketch that sets carry into the last join.
 SKETCH_WORDS = 16
 
@@ -245,6 +249,36 @@ def _reachable(lists: DataFrame, percent: int) -> DataFrame:
     )
 
 
+def _apart(lists: DataFrame, links: DataFrame, percent: int) -> DataFrame:
+    """``lists`` with each set's component by ``links``, without lists and sets
+    that cannot add a link between two components."""
+    found = components(links).withColumnRenamed("node", "set_id")
+    in_list = Window.partitionBy("key")
+    members = (
+        lists.drop("component", "n_lists", "strong")
+        .join(found, "set_id", "left")
+        .withColumn("component", F.coalesce("component", "set_id"))
+        .withColumns({"low": F.min("component").over(in_list), "high": F.max("component").over(in_list)})
+        .where("low != high")
+        .drop("low", "high")
+    )
+    return _reachable(members, percent)
+
+
+def _next_hubs(members: DataFrame, turn: int, percent: int) -> DataFrame:
+    """One pair (``a``, ``b``) at most for each set: with the hub that it meets
+    in most of its lists. A list's hub is drawn by ``turn``; one of the set's own
+    component, or of a size that rules out a link, does not count."""
+    drawn = F.struct(F.xxhash64("set_id", F.lit(turn)).alias("draw"), "set_id", "n", "component")
+    alike = F.least("n", "hub.n") * 100 >= F.greatest("n", "hub.n") * percent
+    return (
+        members.withColumn("hub", F.min(drawn).over(Window.partitionBy("key")))
+        .where((F.col("component") != F.col("hub.component")) & alike)
+        .groupBy(F.col("set_id").alias("a"))
+        .agg(F.mode("hub.set_id", True).alias("b"))
+    )
+
+
 def _candidates(pairs: DataFrame, percent: int) -> DataFrame:
     """The different pairs (``a``, ``b``) of ``pairs`` (one row for each list
     that both are in, with sizes and ranks) that can still be similar: beyond
@@ -386,18 +420,12 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         )
     )
     links = scratch.keep(_verified(_candidates(to_hub, percent), sets, percent), "links")
-    found = components(links).withColumnRenamed("node", "set_id")
-    members = (
-        lists.drop("component", "n_lists", "strong")
-        .join(found, "set_id", "left")
-        .withColumn("component", F.coalesce("component", "set_id"))
-    )
-    members = (
-        members.withColumns({"low": F.min("component").over(in_list), "high": F.max("component").over(in_list)})
-        .where("low != high")
-        .drop("low", "high")
-    )
-    members = scratch.keep(_reachable(members, percent), "members")
+    members = scratch.keep(_apart(lists, links, percent), "members")
+    scratch.drop("lists")
+    for turn in range(HUB_TURNS):
+        links = scratch.keep(links.unionByName(_verified(_next_hubs(members, turn, percent), sets, percent)), f"links-{turn}")
+        members = scratch.keep(_apart(members, links, percent), f"members-{turn}")
+        scratch.drop(f"members-{turn - 1}" if turn else "members")
     sketches = sets.select("set_id", *[F.col("bits")[i].alias(f"bits{i}") for i in range(SKETCH_WORDS)])
     members = members.join(sketches, "set_id")
     one, other = members.where("strong").alias("one"), members.alias("other")

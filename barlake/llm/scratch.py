@@ -29,8 +29,15 @@ class Scratch:
         self.spark.sparkContext._jvm.System.gc()
         return self.spark.read.parquet(f"{self.folder}/{name}")
 
+    def drop(self, name: str) -> None:
+        """Delete the stored table ``name``. Nothing may read it any more."""
+        self._delete(f"{self.folder}/{name}")
+
     def remove(self) -> None:
         """Delete the folder. Nothing may read its tables any more."""
+        self._delete(self.folder)
+
+    def _delete(self, folder: str) -> None:
         context = self.spark.sparkContext
-        path = context._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path = context._jvm.org.apache.hadoop.fs.Path(folder)
         path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)

@@ -283,3 +283,16 @@ def test_long_paragraphs_are_cut_into_overlapping_runs(spark):
         seen = {tuple(run[i : i + 75]) for run in runs for i in range(max(1, len(run) - 74))}
         assert seen >= {tuple(items[i : i + 75]) for i in range(max(1, n - 74))}
         assert sum(map(len, runs)) <= 1.5 * n + 75
+
+
+def test_sets_meet_one_more_hub_in_each_turn(spark):
+    """Forty sets in the same three lists: compared in pairs, they would make 780."""
+    lists = spark.range(40).selectExpr("id AS set_id", "100 + id % 5 AS n", "id AS component", "explode(array(1, 2, 3)) AS key")
+    hubs = set()
+    for turn in range(jaccard_join.HUB_TURNS):
+        pairs = jaccard_join._next_hubs(lists, turn, 75).collect()
+        assert len(pairs) == len({p.a for p in pairs}) == 39
+        hubs |= {p.b for p in pairs}
+    assert len(hubs) == jaccard_join.HUB_TURNS
+    merged = lists.withColumn("component", F.lit(0))
+    assert not jaccard_join._next_hubs(merged, 0, 75).count()
